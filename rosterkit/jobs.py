@@ -7,14 +7,20 @@ planning jobs use the default :class:`rosterkit.config.PlanParams`.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterkit.config import DEFAULT
-from rosterkit.operators import edits, households as hh, history as hist, pairs, profile, report, schedule as sch
-from rosterkit.plans.planning import Planner
-from rosterkit.sources.schemas import FLAG_COLUMNS
+from rosterkit.operators import edits, households as hh, history as hist, messages as msg, pairs, profile, report
+from rosterkit.operators import schedule as sch
+from rosterkit.plans.planning import Planner, write_plan
+from rosterkit.sources import sinks
+from rosterkit.sources.schemas import EDITED_ROSTER, FLAG_COLUMNS, ROSTER
 from rosterkit.sources.tables import load
+from rosterkit.sources.workspace import keyed_dir, run_dir
+
+# Source tables the planning jobs read, staged together.
+STAGED_TABLES = ["households", "members", "schedule", "history", "weekdays", "categories"]
 
 
 def _planner(spark: SparkSession, base_dir: str) -> Planner:
@@ -261,3 +267,121 @@ def audit_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _planner(spark, base_dir)
     seats, _ = p.edited
     return edits.audit_same_day(seats, p.events)
+
+
+# --- jobs that write ------------------------------------------------------------------------------------------
+
+def plan_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole planning job; writes status, quarantine, roster and load report tables and
+    returns the roster table as written."""
+    paths = write_plan(_planner(spark, base_dir), run_dir(spark, "plan_roster"))
+    return spark.read.schema(ROSTER).parquet(paths["roster"])
+
+
+def apply_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upserts every saved edit into the keyed roster table kept for this data folder."""
+    t = load(spark, base_dir)
+    table_dir = keyed_dir(spark, "roster_table", base_dir)
+    keys = edits.schedule_keys(t.schedule)
+    try:
+        current = spark.read.schema(EDITED_ROSTER).parquet(f"{table_dir}/table")
+    except AnalysisException:
+        current = edits.empty_roster(keys)
+    table, rejected = edits.merge_edits(current.unionByName(edits.empty_roster(keys)), t.roster_edits, keys)
+    table = table.checkpoint()
+    table.write.mode("overwrite").parquet(f"{table_dir}/table")
+    rejected.write.mode("overwrite").parquet(f"{table_dir}/rejected")
+    return spark.read.schema(EDITED_ROSTER).parquet(f"{table_dir}/table")
+
+
+def stage_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sinks.stage_tables(spark, base_dir, keyed_dir(spark, "staging", base_dir), STAGED_TABLES)
+
+
+def history_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page-load job: stage missing tables, then resolve each seat to a household id."""
+    staging = keyed_dir(spark, "staging", base_dir)
+    sinks.stage_tables(spark, base_dir, staging, ["history", "households"])
+    return hist.history_with_ids(sinks.read_staged(spark, staging, "history"),
+                                 sinks.read_staged(spark, staging, "households"))
+
+
+def publish_schedule_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes each distinct schedule row as one JSON document and reads them back."""
+    path = keyed_dir(spark, "schedule_documents", base_dir)
+    sinks.publish_documents(load(spark, base_dir).schedule, path)
+    return sinks.read_documents(spark, path)
+
+
+def export_roster_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exports the hand-edited roster as CSV with a header and reads the file back."""
+    return sinks.export_roster_csv(roster_from_edits(spark, base_dir), run_dir(spark, "roster_csv"))
+
+
+# --- chat announcements ---------------------------------------------------------------------------------------
+
+def _messages(spark: SparkSession, base_dir: str):
+    t = load(spark, base_dir)
+    return t.messages, t.holidays
+
+
+def message_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return msg.message_lines(load(spark, base_dir).messages)
+
+
+def segment_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = msg.message_lines(load(spark, base_dir).messages)
+    return msg.segment_slots(lines).select("message_id", "line_no", "block_no", "is_boundary")
+
+
+def slot_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    messages = load(spark, base_dir).messages
+    return msg.slot_dates(msg.segment_slots(msg.message_lines(messages)), messages)
+
+
+def slot_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return msg.slot_notes(msg.segment_slots(msg.message_lines(load(spark, base_dir).messages)))
+
+
+def slot_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time, categories and venue of every dated slot of every announcement."""
+    slots = msg.slot_table(*_messages(spark, base_dir))
+    return slots.select("message_id", "team_id", "block_no", "slot", "line_no", "month", "day",
+                        "time_range", "m_cat", "f_cat", "place")
+
+
+def slot_assignees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two duty names of every slot that has a duty line."""
+    slots = msg.slot_table(*_messages(spark, base_dir)).filter("has_duty = 1")
+    d1, d2 = msg.duty_pair(slots["names"])
+    return slots.select("message_id", "team_id", "block_no", "slot", d1.alias("duty1"), d2.alias("duty2"))
+
+
+def latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slots that survive revisions: per message and date, those of the latest revision."""
+    slots = msg.latest_revision(msg.slot_table(*_messages(spark, base_dir)))
+    return slots.select("message_id", "team_id", "block_no", "slot", "month", "day", "version", "time_range")
+
+
+def number_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event ids of each team's plan slots after revisions and splitting."""
+    messages, holidays = _messages(spark, base_dir)
+    plan = msg.first_copies(messages.filter("kind = 'plan'"), msg.duplicate_messages(messages))
+    slots = msg.split_slots(msg.latest_revision(msg.slot_table(plan, holidays)))
+    return msg.number_events(slots, plan).select(
+        "team_id", "event_id", "message_id", "block_no", "slot", "part", "month", "day", "time_range"
+    )
+
+
+def duplicate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return msg.duplicate_messages(load(spark, base_dir).messages)
+
+
+def extract_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    messages, holidays = _messages(spark, base_dir)
+    return msg.extract_history(messages, holidays, msg.duplicate_messages(messages))
+
+
+def extract_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    messages, holidays = _messages(spark, base_dir)
+    return msg.extract_schedule(messages, holidays, msg.duplicate_messages(messages))

@@ -29,6 +29,29 @@ def schedule_keys(schedule: DataFrame) -> DataFrame:
     return schedule.select(*KEY).distinct()
 
 
+def empty_roster(keys: DataFrame) -> DataFrame:
+    """One row per scheduled (team_id, event_id) with no seats and no edit time."""
+    return keys.select(
+        *KEY, F.lit(None).cast("string").alias("duty1"), F.lit(None).cast("string").alias("duty2"),
+        F.lit(None).cast("timestamp").alias("edited_at"),
+    )
+
+
+def merge_edits(current: DataFrame, new_edits: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upserts edits into a keyed roster table; returns (table, rejected edits).
+
+    Each key keeps its latest edit (greatest edited_at, ties to the smallest seats), so
+    merging the same edits again, in any order or split into any batches, changes nothing.
+    Edits for keys outside ``keys`` are rejected.
+    """
+    cols = [*KEY, "duty1", "duty2", "edited_at"]
+    edits_ = new_edits.select(*cols)
+    accepted = edits_.join(keys, KEY, "left_semi")
+    rejected = edits_.join(keys, KEY, "left_anti")
+    table = latest_edits(current.select(*cols).join(keys, KEY, "left_semi").unionByName(accepted))
+    return table, rejected
+
+
 def roster_seats_from_edits(schedule: DataFrame, edits: DataFrame) -> DataFrame:
     """(team_id, event_id, duty1, duty2) of the latest edit of every scheduled event."""
     return latest_edits(edits.join(schedule_keys(schedule), KEY, "left_semi")).select(*KEY, "duty1", "duty2")

@@ -175,3 +175,21 @@ class Planner:
     @cached_property
     def edited(self) -> tuple[DataFrame, DataFrame]:
         return edits.edited_roster(self.event_ids, self.t.roster_edits, self.t.households, self.ambiguous)
+
+
+def write_plan(planner: Planner, out_dir: str) -> dict[str, str]:
+    """Runs the whole planning job and writes its tables under ``out_dir``.
+
+    Writes the per-team status, the rows of teams failing validation (quarantined, not
+    planned), the roster and the per-household load report.  Returns the table paths.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in
+             ("status", "validation", "quarantine_schedule", "quarantine_households", "roster", "load_report")}
+    planner.status.write.mode("overwrite").parquet(paths["status"])
+    planner.validation.write.mode("overwrite").parquet(paths["validation"])
+    bad = planner.invalid_teams
+    planner.t.schedule.join(bad, "team_id", "left_semi").write.mode("overwrite").parquet(paths["quarantine_schedule"])
+    planner.t.households.join(bad, "team_id", "left_semi").write.mode("overwrite").parquet(paths["quarantine_households"])
+    planner.roster.write.mode("overwrite").parquet(paths["roster"])
+    planner.load_report.write.mode("overwrite").parquet(paths["load_report"])
+    return paths

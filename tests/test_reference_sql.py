@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from rosterkit import jobs
-from rosterkit.operators import edits_sql, history_sql, households_sql, pairs_sql, profile_sql, schedule_sql
+from rosterkit.operators import edits_sql, history_sql, households_sql, messages_sql, pairs_sql, profile_sql, schedule_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
-MODULES = [schedule_sql, households_sql, history_sql, profile_sql, pairs_sql, edits_sql]
+MODULES = [schedule_sql, households_sql, history_sql, profile_sql, pairs_sql, edits_sql, messages_sql]
 
 
 def reference_queries() -> dict[str, str]:
