@@ -18,6 +18,7 @@ from rosterkit.sources import sinks
 from rosterkit.sources.schemas import EDITED_ROSTER, FLAG_COLUMNS, ROSTER
 from rosterkit.sources.tables import load
 from rosterkit.sources.workspace import keyed_dir, run_dir
+from rosterkit.streaming import streams
 
 # Source tables the planning jobs read, staged together.
 STAGED_TABLES = ["households", "members", "schedule", "history", "weekdays", "categories"]
@@ -385,3 +386,18 @@ def extract_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     messages, holidays = _messages(spark, base_dir)
     return msg.extract_schedule(messages, holidays, msg.duplicate_messages(messages))
+
+
+# --- streams ------------------------------------------------------------------------------------------------------
+
+def stream_duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running seat counts per team and name; reruns resume from the same checkpoint."""
+    return streams.running_duty_counts(spark, base_dir, keyed_dir(spark, "stream_duty_counts", base_dir))
+
+
+def stream_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.upsert_roster_edits(spark, base_dir, keyed_dir(spark, "stream_roster_edits", base_dir))
+
+
+def stream_extract_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.extract_history_stream(spark, base_dir, keyed_dir(spark, "stream_extract_history", base_dir))

@@ -14,14 +14,20 @@ LOOKUP_MAX_ROWS = 100_000
 NUMBERING_CHUNKS = 64
 
 
+_checked_sizes: dict[tuple[int, int], bool] = {}
+
+
 def lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """Broadcast a lookup table only after checking that it is small.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned as is and
-    joined with a shuffle, so a lookup that grows with the data never fills executor memory.
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan and session.  A
+    larger table is returned as is and joined with a shuffle, so a lookup that grows with the
+    data never fills executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _checked_sizes:
+        _checked_sizes[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked_sizes[key] else df
 
 
 def without_teams(df: DataFrame, teams: DataFrame) -> DataFrame:

@@ -135,20 +135,20 @@ def labels(schedule: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def label_tier_flags(schedule: DataFrame, history: DataFrame) -> DataFrame:
-    flags = label_flags(F.col("label"), "x")
+    flags = label_flags("label", "x")
     return labels(schedule, history).select(
         "label", flags["x_und"].alias("und"), flags["x_mid"].alias("mid"), flags["x_top"].alias("top")
     )
 
 
 def label_grade_flags(schedule: DataFrame, history: DataFrame) -> DataFrame:
-    flags = label_flags(F.col("label"), "x")
+    flags = label_flags("label", "x")
     return labels(schedule, history).select("label", *[flags[f"x_{g}"].alias(f"g{g}") for g in range(1, 7)])
 
 
 def flag_label_mismatch(schedule: DataFrame) -> DataFrame:
     """(row, flag) pairs whose typed flag differs from what the row's label says."""
-    derived = {**label_flags(F.col("m_cat"), "m"), **label_flags(F.col("f_cat"), "f")}
+    derived = {**label_flags("m_cat", "m"), **label_flags("f_cat", "f")}
     cells = F.array(*[
         F.struct(F.lit(c).alias("flag"), F.col(c).alias("typed"), derived[c].alias("derived"))
         for c in FLAG_COLUMNS

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterkit.sources.schemas import TABLES
 
@@ -17,9 +16,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; columns are selected by name."""
-    schema = TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
 @dataclass
@@ -28,11 +25,14 @@ class Tables:
 
     spark: SparkSession
     base_dir: str
+    _read: dict = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+        if name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.base_dir, name)
+        return self._read[name]
 
 
 def load(spark: SparkSession, base_dir: str) -> Tables:
