@@ -24,8 +24,8 @@ from rosterkit.streaming import streams
 STAGED_TABLES = ["households", "members", "schedule", "history", "weekdays", "categories"]
 
 
-def _planner(spark: SparkSession, base_dir: str) -> Planner:
-    return Planner(load(spark, base_dir), DEFAULT)
+def _planner(spark: SparkSession, base_dir: str, reuse: bool = False) -> Planner:
+    return Planner(load(spark, base_dir), DEFAULT, reuse)
 
 
 # --- schedule ----------------------------------------------------------------------------------
@@ -212,27 +212,27 @@ def team_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _planner(spark, base_dir).status
+    return _planner(spark, base_dir, reuse=True).status
 
 
 def assign_duties(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _planner(spark, base_dir).assigned
+    return _planner(spark, base_dir, reuse=True).assigned
 
 
 def pivot_seats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _planner(spark, base_dir).seats
+    return _planner(spark, base_dir, reuse=True).seats
 
 
 def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _planner(spark, base_dir).totals
+    return _planner(spark, base_dir, reuse=True).totals
 
 
 def load_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report.load_extremes(_planner(spark, base_dir).totals)
+    return report.load_extremes(_planner(spark, base_dir, reuse=True).totals)
 
 
 def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _planner(spark, base_dir).load_report
+    return _planner(spark, base_dir, reuse=True).load_report
 
 
 # --- hand-edited rosters -------------------------------------------------------------------------------------
@@ -275,7 +275,7 @@ def audit_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole planning job; writes status, quarantine, roster and load report tables and
     returns the roster table as written."""
-    paths = write_plan(_planner(spark, base_dir), run_dir(spark, "plan_roster"))
+    paths = write_plan(_planner(spark, base_dir, reuse=True), run_dir(spark, "plan_roster"))
     return spark.read.schema(ROSTER).parquet(paths["roster"])
 
 

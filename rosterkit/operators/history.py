@@ -83,16 +83,31 @@ def fiscal_year_duty_counts(history: DataFrame, households: DataFrame, ambiguous
     )
 
 
+# Prefix of join keys made for seats that can match no household; names never contain it.
+NO_MATCH = "\u0000"
+
+
+def _seat_key(seat: str, row_hash) -> F.Column:
+    """The seat text, or for an empty seat a key unique to the row that matches nothing.
+
+    Empty seats are common, so giving them one shared key would put them all in one task.
+    """
+    c = F.col(seat)
+    return F.when(c.isNull() | (c == EMPTY_SEAT), F.concat(F.lit(NO_MATCH), row_hash.cast("string"))).otherwise(c)
+
+
 def history_with_ids(history: DataFrame, households: DataFrame) -> DataFrame:
     """Every history row with the household id of each seat, as two successive left joins.
 
     A name shared by several households repeats the row once per match and seat.
     """
-    ids1 = households.select("team_id", F.col("parent_name").alias("duty1"), F.col("parent_id").alias("duty1_id"))
-    ids2 = households.select("team_id", F.col("parent_name").alias("duty2"), F.col("parent_id").alias("duty2_id"))
+    ids1 = households.select("team_id", F.col("parent_name").alias("_key1"), F.col("parent_id").alias("duty1_id"))
+    ids2 = households.select("team_id", F.col("parent_name").alias("_key2"), F.col("parent_id").alias("duty2_id"))
     cols = history.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    keyed = history.withColumns({"_key1": _seat_key("duty1", row_hash), "_key2": _seat_key("duty2", row_hash)})
     return (
-        history.join(ids1, ["team_id", "duty1"], "left")
-        .join(ids2, ["team_id", "duty2"], "left")
+        keyed.join(ids1, ["team_id", "_key1"], "left")
+        .join(ids2, ["team_id", "_key2"], "left")
         .select(*cols, "duty1_id", "duty2_id")
     )

@@ -90,20 +90,21 @@ def household_members(households: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def member_flag_columns() -> dict[str, F.Column]:
+def member_flag_sql() -> dict[str, str]:
+    """SQL of the 18 one-hot flags of a child; unknown or null codes give 0."""
     flags = {}
     for side, g in GENDER_CODES.items():
         for tier, c in CATEGORY_CODES.items():
-            flags[f"{side}_{tier}"] = ((F.col("gender") == g) & (F.col("category") == c))
+            flags[f"{side}_{tier}"] = f"gender = {g} AND category = {c}"
         for grade in range(1, 7):
-            flags[f"{side}_{grade}"] = ((F.col("gender") == g) & (F.col("grade") == grade))
-    return {k: F.coalesce(v.cast("int"), F.lit(0)) for k, v in flags.items()}
+            flags[f"{side}_{grade}"] = f"gender = {g} AND grade = {grade}"
+    return {k: f"CAST(coalesce({v}, false) AS INT)" for k, v in flags.items()}
 
 
 def member_flags(members: DataFrame) -> DataFrame:
     """The 18 one-hot category flags of every child; unknown or null codes give zeros."""
-    flags = member_flag_columns()
-    return members.select("team_id", "parent_id", *[flags[c].alias(c) for c in FLAG_COLUMNS])
+    flags = member_flag_sql()
+    return members.selectExpr("team_id", "parent_id", *[f"{flags[c]} AS {c}" for c in FLAG_COLUMNS])
 
 
 def household_flags(active: DataFrame, members: DataFrame, ambiguous: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def household_flags(active: DataFrame, members: DataFrame, ambiguous: DataFrame)
     household's row count never depends on its number of children.
     """
     per_household = member_flags(members).groupBy("team_id", "parent_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in FLAG_COLUMNS], F.count(F.lit(1)).alias("_children")
+        *[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in FLAG_COLUMNS], F.expr("count(1) AS _children")
     )
     return (
         without_teams(active, ambiguous)

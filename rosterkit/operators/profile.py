@@ -35,8 +35,9 @@ def roster_candidates(profile: DataFrame, cutoff: int = 8) -> DataFrame:
 
 
 def _long_flags(df: DataFrame, keys: list[str]) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(c).alias("cat_name"), F.col(c).cast("bigint").alias("n")) for c in FLAG_COLUMNS])
-    return df.select(*keys, F.inline(cells))
+    """One row per flag column: (keys..., cat_name, n)."""
+    cells = ", ".join(f"struct('{c}' AS cat_name, CAST({c} AS BIGINT) AS n)" for c in FLAG_COLUMNS)
+    return df.selectExpr(*keys, f"inline(array({cells}))")
 
 
 def household_categories(candidates: DataFrame, categories: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def household_categories(candidates: DataFrame, categories: DataFrame) -> DataFr
 def event_flag_sums(events: DataFrame) -> DataFrame:
     """Per duty event id, each flag summed over its rows with null as 0."""
     return events.groupBy("team_id", "event_id").agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in FLAG_COLUMNS]
+        *[F.expr(f"CAST(sum(coalesce({c}, 0)) AS BIGINT) AS {c}") for c in FLAG_COLUMNS]
     )
 
 

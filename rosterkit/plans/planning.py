@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,21 @@ VALIDATION_ORDER = ["duplicate_household", "bad_time", "duplicate_event_id", "ov
 
 
 class Planner:
-    def __init__(self, tables: Tables, params: PlanParams = DEFAULT):
+    """Intermediate tables of the planning job.
+
+    With ``reuse`` the tables that several actions read (duty events, candidates, eligible
+    pairs, validation and status) are persisted, so a job that checkpoints the solver output
+    and then writes several tables computes each of them once.  Persisted blocks are
+    recomputed from lineage if an executor is lost.
+    """
+
+    def __init__(self, tables: Tables, params: PlanParams = DEFAULT, reuse: bool = False):
         self.t = tables
         self.p = params
+        self.reuse = reuse
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
 
     # --- schedule -------------------------------------------------------------------------
     @cached_property
@@ -35,7 +48,7 @@ class Planner:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.event_rows.select(*sch.NORMALIZED_COLUMNS, "day_id")
+        return self._keep(self.event_rows.select(*sch.NORMALIZED_COLUMNS, "day_id"))
 
     @cached_property
     def event_ids(self) -> DataFrame:
@@ -68,7 +81,7 @@ class Planner:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return profile.candidate_profiles(self.profile, self.p.cutoff)
+        return self._keep(profile.candidate_profiles(self.profile, self.p.cutoff))
 
     # --- pairs --------------------------------------------------------------------------------
     @cached_property
@@ -88,7 +101,7 @@ class Planner:
         found = pairs.eligible_pairs(self.events, self.candidates, self.category_pairs)
         if self.p.all_category_rule:
             found = pairs.all_category_pairs(found, self.event_cats, self.candidates)
-        return found
+        return self._keep(found)
 
     # --- validation ----------------------------------------------------------------------------
     @cached_property
@@ -108,7 +121,7 @@ class Planner:
         )
         bad_prefs = self.candidates.filter(day_mask(F.col("day_prefs")).isNull())
         late = without_teams(per_team(bad_prefs, "bad_day_prefs"), failed)
-        return failed.unionByName(late).select("team_id", "reason", "n")
+        return self._keep(failed.unionByName(late).select("team_id", "reason", "n"))
 
     @cached_property
     def invalid_teams(self) -> DataFrame:
@@ -139,10 +152,10 @@ class Planner:
             .when(F.col("_events").isNull(), F.lit(EMPTY))
             .otherwise(F.col("status"))
         )
-        return joined.select(
+        return self._keep(joined.select(
             "team_id", status.alias("status"),
             F.when(status == assign.OPTIMAL, F.col("max_load")).cast("bigint").alias("max_load"),
-        )
+        ))
 
     @cached_property
     def optimal_teams(self) -> DataFrame:
