@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions.calendar import calendar_date
@@ -11,20 +11,33 @@ from rosterkit.operators.common import without_teams
 KEY = ["team_id", "event_id"]
 
 
-def latest_first() -> list:
-    """Order that puts a key's winning edit first: newest, then smallest (duty1, duty2)."""
-    return [F.col("edited_at").desc_nulls_last(), F.col("duty1").asc_nulls_last(), F.col("duty2").asc_nulls_last()]
+# Sorts after every real edit time when negated times are compared.
+_NO_TIME = 2 ** 63 - 1
 
 
-def latest_edits(edits: DataFrame) -> DataFrame:
-    """One edit per (team_id, event_id): the greatest edited_at, ties to the smallest seats."""
-    w = Window.partitionBy(*KEY).orderBy(*latest_first())
-    return (
-        edits.select(*KEY, "duty1", "duty2", "edited_at")
-        .withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+def winning_order() -> F.Column:
+    """A struct whose minimum is a key's winning edit: the newest, then the smallest
+    (duty1, duty2) in code-point order, null seats last, rows without a time last."""
+    newest_first = F.coalesce(-F.unix_micros(F.col("edited_at")), F.lit(_NO_TIME))
+    return F.struct(
+        newest_first.alias("t"),
+        F.col("duty1").isNull().alias("n1"), F.col("duty1").alias("duty1"),
+        F.col("duty2").isNull().alias("n2"), F.col("duty2").alias("duty2"),
+        F.col("edited_at").alias("edited_at"),
     )
 
 
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """One edit per (team_id, event_id): the greatest edited_at, ties to the smallest seats.
+
+    A single minimum per key, so partial aggregation combines a key's edits on every
+    executor before the shuffle however many edits one key has.
+    """
+    won = edits.groupBy(*KEY).agg(F.min(winning_order()).alias("_w"))
+    return won.select(*KEY, F.col("_w.duty1").alias("duty1"), F.col("_w.duty2").alias("duty2"),
+                      F.col("_w.edited_at").alias("edited_at"))
+
+
 def schedule_keys(schedule: DataFrame) -> DataFrame:
     return schedule.select(*KEY).distinct()
 

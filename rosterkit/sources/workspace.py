@@ -32,7 +32,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "rosterkit", job, uuid.uuid4().hex)
 
 
+# Layout version of kept state (staged copies, roster tables, stream checkpoints).  A new
+# layout gets new folders instead of reading state another layout wrote.
+STATE_LAYOUT = "2"
+
+
 def keyed_dir(spark: SparkSession, job: str, key: str) -> str:
     """A folder that stays the same for the same ``key``, so reruns find earlier output."""
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(f"{STATE_LAYOUT}:{key}".encode("utf-8")).hexdigest()[:16]
     return os.path.join(shared_root(spark), "rosterkit", job, digest)
