@@ -100,3 +100,11 @@ def test_merging_edits_is_idempotent_and_order_free(spark):
     assert a == sorted(rows_of_spark(step), key=repr) == sorted(rows_of_spark(twice), key=repr)
     assert once.count() == keys.count()
     assert rejected.join(keys, ["team_id", "event_id"], "left_semi").count() == 0
+
+
+def test_source_files_listed_without_contents(spark):
+    listed = files.list_source_files(spark, data_dir("sf0.001"), n=3, pattern="*.parquet")
+    rows = listed.collect()
+    assert len(rows) == 3 and [r.path for r in rows] == sorted(r.path for r in rows)
+    assert all(r.name.endswith(".parquet") and r.length > 0 for r in rows)
+    assert "content" not in listed.columns
