@@ -7,6 +7,7 @@ planning jobs use the default :class:`rosterkit.config.PlanParams`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -289,6 +290,8 @@ def apply_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     except AnalysisException:
         current = edits.empty_roster(keys)
     table, rejected = edits.merge_edits(current.unionByName(edits.empty_roster(keys)), t.roster_edits, keys)
+    # The table is rewritten in place, so its lineage is cut first: persisted, then checkpointed.
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
     table = table.checkpoint()
     table.write.mode("overwrite").parquet(f"{table_dir}/table")
     rejected.write.mode("overwrite").parquet(f"{table_dir}/rejected")

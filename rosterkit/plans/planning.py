@@ -137,7 +137,11 @@ class Planner:
         """
         ids = without_teams(self.event_ids, self.invalid_teams)
         solved = assign.solve(ids, self.eligible, self.candidates, self.p.period_cap, self.p.seats)
-        return solved.checkpoint()
+        # Persisted first, so writing the checkpoint reads the solved rows instead of solving again.
+        solved = solved.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = solved.checkpoint()
+        solved.unpersist()
+        return kept
 
     @cached_property
     def status(self) -> DataFrame:
