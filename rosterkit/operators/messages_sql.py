@@ -13,7 +13,7 @@ lines AS (SELECT message_id, team_id, line_no, {_NORMALIZED} AS line FROM raw_li
 
 _BLOCKS = _LINES + r""",
 marked AS (SELECT *, (regexp_full_match(line, '[➖ー一]{3,}') OR starts_with(line, '⏬')
-                     OR regexp_replace(line, '[⚠✨\s]', '', 'g') IN ('変更後', '追加')) AS is_boundary FROM lines),
+                     OR regexp_replace(line, '[⚠✨\s\x{3000}]', '', 'g') IN ('変更後', '追加')) AS is_boundary FROM lines),
 blocks AS (SELECT *, CAST(sum(CAST(is_boundary AS INTEGER)) OVER (PARTITION BY message_id ORDER BY line_no
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS block_no FROM marked)"""
 
