@@ -404,3 +404,17 @@ def stream_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_extract_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.extract_history_stream(spark, base_dir, keyed_dir(spark, "stream_extract_history", base_dir))
+
+
+# --- added reviews ----------------------------------------------------------------------------------------------
+
+def same_person_seats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.same_person_seats(load(spark, base_dir).history)
+
+
+def roster_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned pair against the organisers' latest edit for every duty event of planned teams."""
+    p = _planner(spark, base_dir, reuse=True)
+    ids = p.event_ids.join(p.optimal_teams, "team_id", "left_semi")
+    edited = edits.roster_seats_from_edits(p.t.schedule, p.t.roster_edits)
+    return report.roster_changes(ids, p.seats, edited)

@@ -111,3 +111,14 @@ def history_with_ids(history: DataFrame, households: DataFrame) -> DataFrame:
         .join(ids2, ["team_id", "_key2"], "left")
         .select(*cols, "duty1_id", "duty2_id")
     )
+
+
+def same_person_seats(history: DataFrame) -> DataFrame:
+    """History rows whose two seats name the same text, so one household counts twice.
+
+    The sheets never check that the two duty parents differ; organisers review these rows.
+    """
+    filled = F.col("duty1").isNotNull() & (F.col("duty1") != EMPTY_SEAT)
+    return history.filter(filled & (F.col("duty1") == F.col("duty2"))).select(
+        "team_id", "year", "month", "day", "time_range", F.col("duty1").alias("name")
+    )

@@ -36,3 +36,7 @@ LEFT JOIN households b ON b.team_id = h.team_id AND b.parent_name = h.duty2"""
 
 DUTIES_BY_DATE_COUNTS_SQL = with_("seats") + """
 SELECT team_id, count(*) AS n FROM seats GROUP BY team_id"""
+
+SAME_PERSON_SEATS_SQL = """
+SELECT team_id, year, month, day, time_range, duty1 AS name FROM history
+WHERE duty1 IS NOT NULL AND duty1 <> '-' AND duty1 = duty2"""

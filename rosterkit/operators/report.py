@@ -71,3 +71,20 @@ def roster(schedule: DataFrame, seats: DataFrame) -> DataFrame:
         F.coalesce("duty1", F.lit(EMPTY_SEAT)).alias("duty1"),
         F.coalesce("duty2", F.lit(EMPTY_SEAT)).alias("duty2"),
     )
+
+
+def roster_changes(event_ids: DataFrame, planned: DataFrame, edited: DataFrame) -> DataFrame:
+    """Per duty event: the planned pair, the pair of the latest hand edit, and whether they differ.
+
+    ``planned`` and ``edited`` hold (team_id, event_id, duty1, duty2); a missing pair shows
+    '-'.  Pairs are compared as sets, so swapped seats are not a change.
+    """
+    def seats(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select("team_id", "event_id", F.col("duty1").alias(f"{prefix}1"), F.col("duty2").alias(f"{prefix}2"))
+
+    joined = event_ids.join(seats(planned, "planned"), ["team_id", "event_id"], "left").join(
+        seats(edited, "edited"), ["team_id", "event_id"], "left")
+    shown = {c: F.coalesce(c, F.lit(EMPTY_SEAT)) for c in ("planned1", "planned2", "edited1", "edited2")}
+    same = F.array_sort(F.array(shown["planned1"], shown["planned2"])) == F.array_sort(
+        F.array(shown["edited1"], shown["edited2"]))
+    return joined.select("team_id", "event_id", *[v.alias(k) for k, v in shown.items()], (~same).alias("changed"))

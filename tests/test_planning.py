@@ -91,3 +91,15 @@ def test_plan_roster_job_writes_its_tables(spark):
     assert roster.columns == ["team_id", "event_id", "month", "day", "day_name", "start_time", "end_time",
                               "duration", "place", "m_cat", "f_cat", "duty1", "duty2"]
     assert roster.count() > 0
+
+
+def test_roster_changes_compare_pairs_as_sets(spark):
+    # Made-up pairs: the same pair with seats swapped is no change; a missing edit is.
+    ids = spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "team_id long, event_id long")
+    planned = spark.createDataFrame([(1, 1, "Ash", "Elm"), (1, 2, "Fir", "Oak"), (1, 3, "Yew", "Box")],
+                                    "team_id long, event_id long, duty1 string, duty2 string")
+    edited = spark.createDataFrame([(1, 1, "Elm", "Ash"), (1, 2, "Fir", "Pine")],
+                                   "team_id long, event_id long, duty1 string, duty2 string")
+    got = {r.event_id: r for r in report.roster_changes(ids, planned, edited).collect()}
+    assert not got[1].changed and got[2].changed and got[3].changed
+    assert (got[3].edited1, got[3].edited2) == ("-", "-")
