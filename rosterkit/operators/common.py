@@ -14,7 +14,7 @@ LOOKUP_MAX_ROWS = 100_000
 NUMBERING_CHUNKS = 64
 
 
-_checked_sizes: dict[tuple[int, int], bool] = {}
+_checked_sizes: dict[tuple[str, int], bool] = {}
 
 
 def lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
@@ -24,7 +24,7 @@ def lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     larger table is returned as is and joined with a shuffle, so a lookup that grows with the
     data never fills executor memory.
     """
-    key = (id(df.sparkSession), df.semanticHash())
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _checked_sizes:
         _checked_sizes[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _checked_sizes[key] else df

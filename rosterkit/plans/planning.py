@@ -20,7 +20,6 @@ from rosterkit.operators.common import without_teams
 from rosterkit.sources.tables import Tables
 
 INVALID, EMPTY = "Invalid", "Empty"
-VALIDATION_ORDER = ["duplicate_household", "bad_time", "duplicate_event_id", "overlong_event", "bad_day_prefs"]
 
 
 class Planner:
