@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.functions.clock import format_clock
@@ -88,3 +88,13 @@ def roster_changes(event_ids: DataFrame, planned: DataFrame, edited: DataFrame)
     same = F.array_sort(F.array(shown["planned1"], shown["planned2"])) == F.array_sort(
         F.array(shown["edited1"], shown["edited2"]))
     return joined.select("team_id", "event_id", *[v.alias(k) for k, v in shown.items()], (~same).alias("changed"))
+
+
+def households_by_load(df: DataFrame, count_col: str, descending: bool = False, name: str = "pos") -> DataFrame:
+    """Numbers each team's households by a count (ties by parent_id), as organisers read them.
+
+    A team's households are few (its sheet), so one window per team is safe.
+    """
+    order = F.col(count_col).desc() if descending else F.col(count_col).asc()
+    w = Window.partitionBy("team_id").orderBy(order, F.col("parent_id"))
+    return df.withColumn(name, F.row_number().over(w).cast("int"))

@@ -103,3 +103,10 @@ def test_roster_changes_compare_pairs_as_sets(spark):
     got = {r.event_id: r for r in report.roster_changes(ids, planned, edited).collect()}
     assert not got[1].changed and got[2].changed and got[3].changed
     assert (got[3].edited1, got[3].edited2) == ("-", "-")
+
+
+def test_households_by_load_orders_each_team(spark):
+    rows = [(1, 10, 3), (1, 11, 5), (1, 12, 3), (2, 20, 0)]
+    df = spark.createDataFrame(rows, "team_id long, parent_id long, this_count long")
+    got = {r.parent_id: r.pos for r in report.households_by_load(df, "this_count", descending=True).collect()}
+    assert got == {11: 1, 10: 2, 12: 3, 20: 1}
