@@ -48,3 +48,49 @@ e AS (SELECT d.*, CASE WHEN dt IS NULL THEN NULL
                        ELSE ['日','月','火','水','木','金','土'][dayofweek(dt) + 1] END AS expected FROM d)
 SELECT team_id, event_id, year, month, day, day_name, expected FROM e
 WHERE day_name IS NULL OR expected IS NULL OR day_name <> expected"""
+
+_LABELS = """
+labels AS (
+  SELECT DISTINCT label FROM (
+    SELECT m_cat AS label FROM schedule UNION ALL SELECT f_cat FROM schedule
+    UNION ALL SELECT m_cat FROM history UNION ALL SELECT f_cat FROM history) x
+  WHERE label IS NOT NULL)"""
+
+
+def _tier_sql(label: str, word: str) -> str:
+    return f"CAST(coalesce(contains({label}, '{word}') OR contains({label}, '全カテ'), false) AS INTEGER)"
+
+
+def _grade_sql(label: str, g: int) -> str:
+    above = "regexp_extract(p, '([0-9])[^0-9]*以上', 1)"
+    below = "regexp_extract(p, '([0-9])[^0-9]*以下', 1)"
+    lo = "regexp_extract(p, '([0-9])[~〜～]([0-9])', 1)"
+    hi = "regexp_extract(p, '([0-9])[~〜～]([0-9])', 2)"
+    rule = (
+        f"NOT contains(p, 'TO応援') AND contains(p, '年') AND CASE"
+        f" WHEN contains(p, '以上') THEN {above} <> '' AND TRY_CAST({above} AS INTEGER) BETWEEN 1 AND {g}"
+        f" WHEN contains(p, '以下') THEN {below} <> '' AND TRY_CAST({below} AS INTEGER) BETWEEN {g} AND 6"
+        f" WHEN {lo} <> '' THEN TRY_CAST({lo} AS INTEGER) <= {g} AND TRY_CAST({hi} AS INTEGER) BETWEEN {g} AND 6"
+        f" ELSE contains(p, '{g}') END"
+    )
+    return (f"CAST(coalesce(NOT contains({label}, '全カテ') AND "
+            f"list_bool_or(list_transform(string_split({label}, '+'), lambda p: {rule})), false) AS INTEGER)")
+
+
+_TIERS = {"und": "アンダー", "mid": "ミドル", "top": "トップ"}
+
+LABEL_TIER_FLAGS_SQL = "WITH " + _LABELS + "\nSELECT label, " + ", ".join(
+    f"{_tier_sql('label', w)} AS {k}" for k, w in _TIERS.items()) + " FROM labels"
+
+LABEL_GRADE_FLAGS_SQL = "WITH " + _LABELS + "\nSELECT label, " + ", ".join(
+    f"{_grade_sql('label', g)} AS g{g}" for g in range(1, 7)) + " FROM labels"
+
+
+def _derived(side: str, flag: str) -> str:
+    label = f"{side}_cat"
+    return _tier_sql(label, _TIERS[flag]) if flag in _TIERS else _grade_sql(label, int(flag))
+
+
+FLAG_LABEL_MISMATCH_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT team_id, event_id, '{c}' AS flag, {c} AS typed, {_derived(*c.split('_'))} AS derived FROM schedule"
+    for c in FLAGS) + ") x WHERE typed IS NULL OR typed <> derived"
