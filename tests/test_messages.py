@@ -128,3 +128,16 @@ def test_lines_blocks_and_dates(spark):
     assert lines[11] == "🕙 10:00~12:30"
     notes = {r.block_no: r.note for r in msg.slot_notes(blocks).collect()}
     assert notes[4] == "練習試合" and notes[1] == ""
+
+
+def test_extracted_names_resolve_to_households(spark):
+    from pyspark.sql import functions as F
+
+    from rosterkit import jobs
+
+    folder = data_dir("sf0.001")
+    rows = jobs.extract_history(spark, folder)
+    seats = rows.select("team_id", F.explode(F.array("duty1", "duty2")).alias("name")).filter("name <> '役員'")
+    names = read_table(spark, folder, "households").select("team_id", F.col("parent_name").alias("name")).distinct()
+    assert seats.count() > 1000
+    assert seats.join(names, ["team_id", "name"], "left_anti").count() == 0
