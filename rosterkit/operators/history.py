@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.operators.common import positions, without_teams
+from rosterkit.operators.report import households_by_load
 
 EMPTY_SEAT = "-"
 
@@ -54,13 +55,12 @@ def duty_counts(history: DataFrame, active: DataFrame, ambiguous: DataFrame) ->
 def history_duty_counts(history: DataFrame, active: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """Every active household with its past duty count (0 included), fewest first per team."""
     counts = duty_counts(history, active, ambiguous)
-    w = Window.partitionBy("team_id").orderBy("prior_count", "parent_id")
-    return (
+    everyone = (
         without_teams(active, ambiguous)
         .join(counts, ["team_id", "parent_id"], "left")
         .select("team_id", "parent_id", "parent_name", F.coalesce("prior_count", F.lit(0)).alias("prior_count"))
-        .withColumn("pos", F.row_number().over(w).cast("int"))
     )
+    return households_by_load(everyone, "prior_count")
 
 
 def unmatched_duty_names(history: DataFrame, households: DataFrame) -> DataFrame:
