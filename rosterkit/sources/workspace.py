@@ -34,7 +34,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 # Layout version of kept state (staged copies, roster tables, stream checkpoints).  A new
 # layout gets new folders instead of reading state another layout wrote.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def keyed_dir(spark: SparkSession, job: str, key: str) -> str:
