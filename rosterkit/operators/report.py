@@ -98,3 +98,13 @@ def households_by_load(df: DataFrame, count_col: str, descending: bool = False,
     order = F.col(count_col).desc() if descending else F.col(count_col).asc()
     w = Window.partitionBy("team_id").orderBy(order, F.col("parent_id"))
     return df.withColumn(name, F.row_number().over(w).cast("int"))
+
+
+def append_rosters(*parts: DataFrame) -> DataFrame:
+    """Stacks roster tables by column name (UNION ALL), e.g. rosters planned in batches of teams."""
+    if not parts:
+        raise ValueError("no roster to append")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -110,3 +110,10 @@ def test_households_by_load_orders_each_team(spark):
     df = spark.createDataFrame(rows, "team_id long, parent_id long, this_count long")
     got = {r.parent_id: r.pos for r in report.households_by_load(df, "this_count", descending=True).collect()}
     assert got == {11: 1, 10: 2, 12: 3, 20: 1}
+
+
+def test_append_rosters_keeps_every_row(spark):
+    a = spark.createDataFrame([(1, 1, "Ash", "Elm")], "team_id long, event_id long, duty1 string, duty2 string")
+    b = spark.createDataFrame([("Fir", "Oak", 2, 1), ("Fir", "Oak", 2, 1)], "duty1 string, duty2 string, team_id long, event_id long")
+    out = report.append_rosters(a, b)
+    assert out.columns == a.columns and out.count() == 3
