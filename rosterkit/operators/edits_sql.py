@@ -58,3 +58,16 @@ AUDIT_SAME_DAY_SQL = _EDITED + f"""
 SELECT h.team_id, h.parent_id, d.event_date, count(*) AS n_events
 FROM held h JOIN dates d USING (team_id, event_id)
 GROUP BY h.team_id, h.parent_id, d.event_date HAVING count(*) >= 2"""
+
+_STRING_ROSTER = ["day_name", "start_time", "end_time", "place", "m_cat", "f_cat", "duty1", "duty2"]
+
+EXPORT_ROSTER_CSV_SQL = "WITH r AS (" + ROSTER_FROM_EDITS_SQL + ")\nSELECT " + ", ".join(
+    f"NULLIF({c}, '') AS {c}" if c in _STRING_ROSTER else c
+    for c in ["team_id", "event_id", "month", "day", "day_name", "start_time", "end_time", "duration", "place",
+              "m_cat", "f_cat", "duty1", "duty2"]) + " FROM r"
+
+APPLY_ROSTER_EDITS_SQL = "WITH " + _LATEST + """
+SELECT k.team_id, k.event_id, l.duty1, l.duty2, l.edited_at
+FROM (SELECT DISTINCT team_id, event_id FROM schedule) k LEFT JOIN latest l USING (team_id, event_id)"""
+
+STREAM_ROSTER_EDITS_SQL = APPLY_ROSTER_EDITS_SQL

@@ -40,3 +40,5 @@ SELECT team_id, count(*) AS n FROM seats GROUP BY team_id"""
 SAME_PERSON_SEATS_SQL = """
 SELECT team_id, year, month, day, time_range, duty1 AS name FROM history
 WHERE duty1 IS NOT NULL AND duty1 <> '-' AND duty1 = duty2"""
+
+STREAM_DUTY_COUNTS_SQL = with_("seats") + "SELECT team_id, name, count(*) AS seats FROM seats GROUP BY team_id, name"

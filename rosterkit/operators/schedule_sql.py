@@ -94,3 +94,9 @@ def _derived(side: str, flag: str) -> str:
 FLAG_LABEL_MISMATCH_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT team_id, event_id, '{c}' AS flag, {c} AS typed, {_derived(*c.split('_'))} AS derived FROM schedule"
     for c in FLAGS) + ") x WHERE typed IS NULL OR typed <> derived"
+
+PUBLISH_SCHEDULE_RECORDS_SQL = "SELECT DISTINCT * FROM schedule"
+
+STAGE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ["households", "members", "schedule", "history", "weekdays", "categories"])
