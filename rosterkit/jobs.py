@@ -418,3 +418,12 @@ def roster_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = p.event_ids.join(p.optimal_teams, "team_id", "left_semi")
     edited = edits.roster_seats_from_edits(p.t.schedule, p.t.roster_edits)
     return report.roster_changes(ids, p.seats, edited)
+
+
+def over_cutoff_households(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.over_cutoff_households(_planner(spark, base_dir).profile, DEFAULT.cutoff)
+
+
+def idle_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _planner(spark, base_dir)
+    return pairs.idle_candidates(p.candidates, p.event_ids, p.eligible)

@@ -119,3 +119,13 @@ def team_plan_size(event_ids: DataFrame, candidates: DataFrame, pairs: DataFrame
             (F.coalesce("candidates", F.lit(0)) * period_cap).alias("seats_available"),
         )
     )
+
+
+def idle_candidates(candidates: DataFrame, event_ids: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Candidates of teams with duty events who are eligible for none of them.
+
+    They cannot be assigned, yet their past count still bounds the team's highest load.
+    """
+    with_events = candidates.join(event_ids.select("team_id").distinct(), "team_id", "left_semi")
+    return with_events.join(pairs.select("team_id", "parent_id").distinct(), ["team_id", "parent_id"], "left_anti").select(
+        "team_id", "parent_id", "parent_name", "prior_count")

@@ -29,3 +29,8 @@ SELECT i.team_id, i.events,
 FROM (SELECT team_id, count(*) AS events FROM duty_ids GROUP BY team_id) i
 LEFT JOIN (SELECT team_id, count(*) AS candidates FROM candidates GROUP BY team_id) c USING (team_id)
 LEFT JOIN (SELECT team_id, count(*) AS pairs FROM eligible GROUP BY team_id) p USING (team_id)"""
+
+IDLE_CANDIDATES_SQL = with_("eligible", "duty_ids") + """
+SELECT c.team_id, c.parent_id, c.parent_name, c.prior_count FROM candidates c
+WHERE c.team_id IN (SELECT team_id FROM duty_ids)
+  AND NOT EXISTS (SELECT 1 FROM eligible e WHERE e.team_id = c.team_id AND e.parent_id = c.parent_id)"""

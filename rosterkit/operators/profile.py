@@ -69,3 +69,8 @@ def prior_load_extremes(candidates: DataFrame) -> DataFrame:
         F.max("prior_count").alias("max_prior"),
         F.min("prior_count").alias("min_prior"),
     )
+
+
+def over_cutoff_households(profile: DataFrame, cutoff: int = 8) -> DataFrame:
+    """Profiled households left out of planning because their past duty count exceeds ``cutoff``."""
+    return profile.filter(F.col("prior_count") > cutoff).select("team_id", "parent_id", "parent_name", "prior_count")

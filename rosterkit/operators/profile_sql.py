@@ -16,3 +16,6 @@ FROM candidates GROUP BY team_id"""
 HOUSEHOLD_CATEGORIES_SQL = with_("household_cats") + "SELECT team_id, parent_id, cat_name, n FROM household_cats"
 
 EVENT_CATEGORIES_SQL = with_("event_cats") + "SELECT team_id, event_id, cat_name, n FROM event_cats"
+
+OVER_CUTOFF_HOUSEHOLDS_SQL = with_("profile") + """
+SELECT team_id, parent_id, parent_name, prior_count FROM profile WHERE prior_count > 8"""
