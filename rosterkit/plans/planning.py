@@ -18,6 +18,7 @@ from rosterkit.functions.days import day_mask
 from rosterkit.operators import assign, edits, households as hh, history as hist, pairs, profile, report, schedule as sch
 from rosterkit.operators.common import without_teams
 from rosterkit.sources.tables import Tables
+from rosterkit.sources.workspace import shared_root
 
 INVALID, EMPTY = "Invalid", "Empty"
 
@@ -134,6 +135,7 @@ class Planner:
         Checkpointed: three results read it, and recomputing it after a lost executor would
         run the solver again.
         """
+        shared_root(self.t.spark)
         ids = without_teams(self.event_ids, self.invalid_teams)
         solved = assign.solve(ids, self.eligible, self.candidates, self.p.period_cap, self.p.seats)
         # Persisted first, so writing the checkpoint reads the solved rows instead of solving again.

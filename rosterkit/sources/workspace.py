@@ -10,18 +10,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Fallback folders of local-mode sessions without a checkpoint setting, by application.
+_local_roots: dict[str, str] = {}
+
+
+def _fallback_root(spark: SparkSession) -> str:
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    app = spark.sparkContext.applicationId
+    if app not in _local_roots:
+        _local_roots[app] = tempfile.mkdtemp(prefix="rosterkit-")
+    return _local_roots[app]
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``.
+    """The session's ``spark.checkpoint.dir``, which on a cluster names a shared file system.
 
-    On a cluster this must name a shared file system.  Only a local-mode session without the
-    setting gets a fresh local folder, which then also serves ``DataFrame.checkpoint()``.
+    Without the setting, the context's checkpoint folder is used; only a local-mode session
+    with neither gets a fresh local folder.  Either way ``DataFrame.checkpoint()`` then works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="rosterkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _fallback_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
