@@ -1,8 +1,8 @@
 """The planning job for all teams at once: validate, profile, pair, assign and report.
 
 ``Planner`` names every intermediate table of the job once, so that each job reads the same
-definitions.  Nothing is computed until an action runs; the solver output is checkpointed
-because the roster, the status table and the load report all read it.
+definitions.  Nothing is computed until an action runs; the solver output is written once
+as a table because the roster, the status table and the load report all read it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from rosterkit.functions.days import day_mask
 from rosterkit.operators import assign, edits, households as hh, history as hist, pairs, profile, report, schedule as sch
 from rosterkit.operators.common import without_teams
 from rosterkit.sources.tables import Tables
-from rosterkit.sources.workspace import shared_root
+from rosterkit.sources.workspace import run_dir
 
 INVALID, EMPTY = "Invalid", "Empty"
 
@@ -132,17 +132,14 @@ class Planner:
     def solution(self) -> DataFrame:
         """Solver output for every team that passes validation and has duty events.
 
-        Checkpointed: three results read it, and recomputing it after a lost executor would
-        run the solver again.
+        Written once as a table in the shared workspace and read back: three results read it,
+        and the written table cuts the lineage, so a lost executor never reruns the solver.
         """
-        shared_root(self.t.spark)
+        path = run_dir(self.t.spark, "solution")
         ids = without_teams(self.event_ids, self.invalid_teams)
         solved = assign.solve(ids, self.eligible, self.candidates, self.p.period_cap, self.p.seats)
-        # Persisted first, so writing the checkpoint reads the solved rows instead of solving again.
-        solved = solved.persist(StorageLevel.MEMORY_AND_DISK)
-        kept = solved.checkpoint()
-        solved.unpersist()
-        return kept
+        solved.write.mode("overwrite").parquet(path)
+        return self.t.spark.read.schema(assign.SOLUTION_SCHEMA).parquet(path)
 
     @cached_property
     def status(self) -> DataFrame:
