@@ -77,3 +77,21 @@ def test_extraction_stream_skips_repeated_pastes(spark):
     holidays = read_table(spark, data_dir("sf0.001"), "holidays")
     expected = msg.extract_history(messages, holidays, msg.duplicate_messages(messages))
     assert sorted_rows(result) == sorted_rows(expected)
+
+
+def test_versions_without_a_commit_are_not_read(spark):
+    from rosterkit.streaming.versioned import commit_version, latest_version, read_latest
+
+    root = tempfile.mkdtemp(prefix="rosterkit-versions-")
+    first = spark.createDataFrame([(1, "Ash", 2)], streams.SEAT_COUNTS)
+    commit_version(first, root, 0)
+    # A batch cut short: its rows were written but its commit was not recorded.
+    spark.createDataFrame([(1, "Ash", 99)], streams.SEAT_COUNTS).write.mode("overwrite").parquet(f"{root}/v=1")
+    assert latest_version(spark, root) == 0
+    assert rows_of_spark(read_latest(spark, root, streams.SEAT_COUNTS)) == [(1, "Ash", 2)]
+    # The replayed batch rewrites its own version and commits it.
+    commit_version(spark.createDataFrame([(1, "Ash", 3)], streams.SEAT_COUNTS), root, 1)
+    commit_version(spark.createDataFrame([(1, "Ash", 3)], streams.SEAT_COUNTS), root, 1)
+    assert latest_version(spark, root) == 1
+    assert rows_of_spark(read_latest(spark, root, streams.SEAT_COUNTS)) == [(1, "Ash", 3)]
+    assert rows_of_spark(read_latest(spark, root, streams.SEAT_COUNTS, before=1)) == [(1, "Ash", 2)]
