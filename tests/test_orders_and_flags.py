@@ -52,3 +52,23 @@ def test_flag_label_mismatch_matches_direct_check(spark):
                           derived)] += 1
     got = collections.Counter(tuple(x) for x in jobs.flag_label_mismatch(spark, folder).collect())
     assert got == expected
+
+
+def test_numbering_survives_one_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from rosterkit.operators.common import positions
+
+    # Made-up seats: one team and one date hold almost every row, with repeated rows, plus odd
+    # rows on other dates and teams.
+    hot = spark.range(6000).select(F.lit(1).cast("long").alias("team_id"), F.lit(2024).alias("year"),
+                                   F.lit(5).alias("month"), F.lit(3).alias("day"),
+                                   (F.col("id") % 7).cast("string").alias("name"))
+    odd = spark.createDataFrame([(1, 2024, 5, 1, "Ash"), (1, 2024, 6, 1, "Ash"), (2, 2023, 4, 1, None)],
+                                "team_id long, year int, month int, day int, name string")
+    numbered = positions(hot.unionByName(odd), ["team_id"], ["year", "month", "day"]).toPandas()
+    for team, rows in numbered.groupby("team_id"):
+        rows = rows.sort_values("pos")
+        assert rows.pos.tolist() == list(range(1, len(rows) + 1))
+        assert list(zip(rows.year, rows.month, rows.day)) == sorted(zip(rows.year, rows.month, rows.day))
+    assert len(numbered) == 6003
