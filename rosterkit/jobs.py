@@ -32,118 +32,144 @@ def _planner(spark: SparkSession, base_dir: str, reuse: bool = False) -> Planner
 # --- schedule ----------------------------------------------------------------------------------
 
 def normalize_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every schedule row with start, end and duration minutes and the working columns."""
     return sch.normalize_schedule(load(spark, base_dir).schedule)
 
 
 def duty_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schedule rows needing duty parents on a known day type, with the day id (7 = holiday)."""
     return _planner(spark, base_dir).events
 
 
 def unknown_day_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows needing duty whose day name matches no day type, which planning would skip."""
     t = load(spark, base_dir)
     return sch.unknown_day_events(t.schedule, t.weekdays)
 
 
 def duplicate_event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event ids carried by more than one duty event row of a team; such a team cannot be planned."""
     return sch.duplicate_event_ids(_planner(spark, base_dir).events)
 
 
 def overlong_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duty events over three hours, which should have been split before planning."""
     return sch.overlong_events(_planner(spark, base_dir).event_rows, DEFAULT.max_minutes)
 
 
 def unparsable_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schedule rows whose time range gives no start or no end clock time."""
     return sch.unparsable_times(load(spark, base_dir).schedule)
 
 
 def anchor_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each team's anchor: the date of its duty event with the lowest id, for the membership rule."""
     return _planner(spark, base_dir).anchors
 
 
 def split_long_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slots over four hours halved on a 30-minute grid, with clock times."""
     return sch.split_long_slots(load(spark, base_dir).schedule)
 
 
 def day_name_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose written day name disagrees with the calendar and the holiday list."""
     t = load(spark, base_dir)
     return sch.day_name_check(t.schedule, t.holidays)
 
 
 def label_tier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tiers (under, middle, top) each category label names."""
     t = load(spark, base_dir)
     return sch.label_tier_flags(t.schedule, t.history)
 
 
 def label_grade_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which school grades, 1 to 6, each category label names."""
     t = load(spark, base_dir)
     return sch.label_grade_flags(t.schedule, t.history)
 
 
 def flag_label_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed schedule flags that disagree with what their category labels say."""
     return sch.flag_label_mismatch(load(spark, base_dir).schedule)
 
 
 # --- households -----------------------------------------------------------------------------------
 
 def duplicate_households(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Household ids or names used more than once in a team, which make names ambiguous."""
     return hh.duplicate_households(load(spark, base_dir).households)
 
 
 def active_households(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-staff households that joined more than 90 days before their team's anchor."""
     return _planner(spark, base_dir).active
 
 
 def recent_joiners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-staff households left out because they joined 90 days or less before the anchor."""
     p = _planner(spark, base_dir)
     return hh.recent_joiners(p.t.households, p.anchors, DEFAULT.new_member_days)
 
 
 def household_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fiscal year of joining and years of membership of every household."""
     return hh.household_tenure(load(spark, base_dir).households, DEFAULT.as_of)
 
 
 def day_masks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each household's accepted day types as an eight-bit mask."""
     return hh.day_masks(load(spark, base_dir).households)
 
 
 def household_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Households joined to their children."""
     t = load(spark, base_dir)
     return hh.household_members(t.households, t.members)
 
 
 def member_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 18 one-hot category flags of every child."""
     return hh.member_flags(load(spark, base_dir).members)
 
 
 def household_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per active household with children, how many children fall in each category."""
     return _planner(spark, base_dir).flags.select("team_id", "parent_id", "parent_name", *FLAG_COLUMNS, "all_cat_only")
 
 
 # --- history ------------------------------------------------------------------------------------------
 
 def seat_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both duty seats of every history row, one row per seat."""
     return hist.seat_rows(load(spark, base_dir).history)
 
 
 def duties_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every filled duty seat numbered per team in date order."""
     return hist.duties_by_date(load(spark, base_dir).history)
 
 
 def duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past duty count of each active household that has served at least once."""
     return _planner(spark, base_dir).counts
 
 
 def history_duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every active household with its past duty count, fewest first per team."""
     p = _planner(spark, base_dir)
     return hist.history_duty_counts(p.t.history, p.active, p.ambiguous)
 
 
 def unmatched_duty_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seat texts that name no household of their team, so they never count."""
     t = load(spark, base_dir)
     return hist.unmatched_duty_names(t.history, t.households)
 
 
 def fiscal_year_duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seats held per household and April-to-March fiscal year."""
     p = _planner(spark, base_dir)
     return hist.fiscal_year_duty_counts(p.t.history, p.t.households, p.ambiguous)
 
@@ -151,6 +177,7 @@ def fiscal_year_duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- profiles and pairs ------------------------------------------------------------------------------------
 
 def household_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planning profile per active household: category counts, past duties, membership years."""
     return _planner(spark, base_dir).profile.select(
         "team_id", "parent_id", "parent_name", "staff", "joined_date", *FLAG_COLUMNS, "all_cat_only",
         "prior_count", "tenure_years",
@@ -158,50 +185,61 @@ def household_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiled households whose past duty count is at most the cutoff."""
     return profile.roster_candidates(_planner(spark, base_dir).profile, DEFAULT.cutoff)
 
 
 def prior_load_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Before planning: number of candidates and the spread of their past counts per team."""
     return profile.prior_load_extremes(_planner(spark, base_dir).candidates)
 
 
 def household_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate by category matrix of children counts."""
     return _planner(spark, base_dir).household_cats
 
 
 def event_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duty event by category matrix of practising categories."""
     return _planner(spark, base_dir).event_cats
 
 
 def candidate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every duty event of a team with every candidate of the same team."""
     p = _planner(spark, base_dir)
     return pairs.candidate_pairs(p.event_ids, p.candidates)
 
 
 def category_match_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs whose household has a child in a category practising at the event."""
     return _planner(spark, base_dir).category_pairs
 
 
 def weekday_match_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs whose household accepts every day type of the event."""
     p = _planner(spark, base_dir)
     return pairs.weekday_match_pairs(p.events, p.candidates)
 
 
 def eligible_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs a household may serve: a shared category and an accepted day type."""
     return _planner(spark, base_dir).eligible
 
 
 def all_category_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eligible pairs under the optional rule for households wanting all-category practices only."""
     p = _planner(spark, base_dir)
     return pairs.all_category_pairs(p.eligible, p.event_cats, p.candidates)
 
 
 def thin_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duty events with fewer than two eligible households, which make a plan infeasible."""
     p = _planner(spark, base_dir)
     return pairs.thin_events(p.event_ids, p.eligible, DEFAULT.seats)
 
 
 def team_plan_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: events, candidates, eligible pairs, and seats needed against seats available."""
     p = _planner(spark, base_dir)
     return pairs.team_plan_size(p.event_ids, p.candidates, p.eligible, DEFAULT.seats, DEFAULT.period_cap)
 
@@ -209,63 +247,76 @@ def team_plan_size(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- validation, assignment and reports -------------------------------------------------------------------------
 
 def team_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed input checks per team; failing teams are quarantined and not planned."""
     return _planner(spark, base_dir).validation
 
 
 def roster_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planning outcome per team (Invalid, Empty, Optimal, Infeasible) and the least highest load."""
     return _planner(spark, base_dir, reuse=True).status
 
 
 def assign_duties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An optimal assignment: two eligible households per duty event of every planned team."""
     return _planner(spark, base_dir, reuse=True).assigned
 
 
 def pivot_seats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each assigned event's two households as duty1 (lower id) and duty2 names."""
     return _planner(spark, base_dir, reuse=True).seats
 
 
 def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duties assigned now and the cumulative total of every candidate of planned teams."""
     return _planner(spark, base_dir, reuse=True).totals
 
 
 def load_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest and lowest cumulative load among each planned team's candidates."""
     return report.load_extremes(_planner(spark, base_dir, reuse=True).totals)
 
 
 def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts before and after the period for every profiled household of planned teams."""
     return _planner(spark, base_dir, reuse=True).load_report
 
 
 # --- hand-edited rosters -------------------------------------------------------------------------------------
 
 def roster_from_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every schedule row with the two names of its latest saved edit."""
     t = load(spark, base_dir)
     return report.roster(t.schedule, edits.roster_seats_from_edits(t.schedule, t.roster_edits))
 
 
 def audit_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duty events of the edited roster without exactly two different households."""
     seats, ids = _planner(spark, base_dir).edited
     return edits.audit_headcount(seats, ids, DEFAULT.seats)
 
 
 def audit_period_cap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Households on duty at more than two events in the edited roster."""
     seats, _ = _planner(spark, base_dir).edited
     return edits.audit_period_cap(seats, DEFAULT.period_cap)
 
 
 def audit_experience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edited pairs whose years of membership sum to less than one."""
     p = _planner(spark, base_dir)
     seats, _ = p.edited
     return edits.audit_experience(seats, hh.household_tenure(p.t.households, DEFAULT.as_of))
 
 
 def audit_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edited seats held by households not eligible for that event."""
     p = _planner(spark, base_dir)
     seats, _ = p.edited
     return edits.audit_eligibility(seats, p.eligible)
 
 
 def audit_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Households on duty at two or more events of one date in the edited roster."""
     p = _planner(spark, base_dir)
     seats, _ = p.edited
     return edits.audit_same_day(seats, p.events)
@@ -299,6 +350,7 @@ def apply_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copies the planning tables to the staging folder unless already staged; staged row counts."""
     return sinks.stage_tables(spark, base_dir, keyed_dir(spark, "staging", base_dir), STAGED_TABLES)
 
 
@@ -330,20 +382,24 @@ def _messages(spark: SparkSession, base_dir: str):
 
 
 def message_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of every announcement, numbered and normalised."""
     return msg.message_lines(load(spark, base_dir).messages)
 
 
 def segment_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each announcement line with its block number and whether it starts a block."""
     lines = msg.message_lines(load(spark, base_dir).messages)
     return msg.segment_slots(lines).select("message_id", "line_no", "block_no", "is_boundary")
 
 
 def slot_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each block's date, inherited from the last dated block above when it has none."""
     messages = load(spark, base_dir).messages
     return msg.slot_dates(msg.segment_slots(msg.message_lines(messages)), messages)
 
 
 def slot_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each block describes a practice match or a tournament."""
     return msg.slot_notes(msg.segment_slots(msg.message_lines(load(spark, base_dir).messages)))
 
 
@@ -378,15 +434,18 @@ def number_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Announcements pasted more than once, with the copy that is kept."""
     return msg.duplicate_messages(load(spark, base_dir).messages)
 
 
 def extract_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duty announcements turned into history rows with two duty names and a note."""
     messages, holidays = _messages(spark, base_dir)
     return msg.extract_history(messages, holidays, msg.duplicate_messages(messages))
 
 
 def extract_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plan announcements turned into schedule rows with flags, split slots and event ids."""
     messages, holidays = _messages(spark, base_dir)
     return msg.extract_schedule(messages, holidays, msg.duplicate_messages(messages))
 
@@ -399,16 +458,19 @@ def stream_duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster edits upserted as they arrive; a late edit never replaces a newer one."""
     return streams.upsert_roster_edits(spark, base_dir, keyed_dir(spark, "stream_roster_edits", base_dir))
 
 
 def stream_extract_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History rows extracted from duty announcements as they arrive."""
     return streams.extract_history_stream(spark, base_dir, keyed_dir(spark, "stream_extract_history", base_dir))
 
 
 # --- added reviews ----------------------------------------------------------------------------------------------
 
 def same_person_seats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History rows whose two seats name the same text."""
     return hist.same_person_seats(load(spark, base_dir).history)
 
 
@@ -421,9 +483,11 @@ def roster_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def over_cutoff_households(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiled households left out of planning because their past count exceeds the cutoff."""
     return profile.over_cutoff_households(_planner(spark, base_dir).profile, DEFAULT.cutoff)
 
 
 def idle_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidates eligible for no duty event of their team."""
     p = _planner(spark, base_dir)
     return pairs.idle_candidates(p.candidates, p.event_ids, p.eligible)
