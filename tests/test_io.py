@@ -108,3 +108,18 @@ def test_source_files_listed_without_contents(spark):
     assert len(rows) == 3 and [r.path for r in rows] == sorted(r.path for r in rows)
     assert all(r.name.endswith(".parquet") and r.length > 0 for r in rows)
     assert "content" not in listed.columns
+
+
+def test_published_documents_write_null_fields(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    schedule = read_table(spark, data_dir("odd"), "schedule")
+    with_null = schedule.filter(F.col("time_range").isNull())
+    assert with_null.count() > 0
+    path = os.path.join(fresh_dir(), "docs")
+    sinks.publish_documents(with_null, path)
+    docs = [json.loads(r.value) for r in spark.read.text(path).collect()]
+    assert docs and all("time_range" in d and d["time_range"] is None for d in docs)
+    assert all(len(d) == len(schedule.columns) + 1 for d in docs)
