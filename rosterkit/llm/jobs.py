@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.llm.common import read_table
+from rosterkit.llm.near_duplicates import duplicate_classes
 from rosterkit.llm.packing import pack_pieces, token_pieces
 from rosterkit.llm.quality import judge_documents
 from rosterkit.llm.secrets import KINDS, join_spans, scan_secrets
@@ -67,3 +68,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return docs.select("doc_id", *map(number, KINDS), F.sha2(join_spans(known), 256).alias("base_sha256"),
                        join_spans(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of equal and near-equal texts it belongs to."""
+    return duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
