@@ -15,6 +15,7 @@ from rosterkit.llm.secrets import KINDS, join_spans, scan_secrets
 from rosterkit.llm.sharding import shard_by_bytes
 from rosterkit.llm.urls import filter_urls
 from rosterkit.llm.warc import read_archive, write_archive
+from rosterkit.llm.wrappers import extract_text
 from rosterkit.sources.workspace import run_dir
 
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -73,3 +74,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of equal and near-equal texts it belongs to."""
     return duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -79,7 +79,8 @@ def count_grams(urls: DataFrame) -> np.ndarray:
                 found, n = np.unique(grams, return_counts=True)
                 total[label, found] += n
         label, gram = np.nonzero(total)
-        yield pd.DataFrame({"label": label, "gram": gram, "n": total[label, gram]})
+        if len(label):
+            yield pd.DataFrame({"label": label, "gram": gram, "n": total[label, gram]})
 
     summed = urls.select("text", "accepted").mapInPandas(count, "label int, gram int, n long") \
         .groupBy("label", "gram").agg(F.sum("n").alias("n")).toPandas()
