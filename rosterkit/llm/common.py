@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterkit.sources.workspace import run_dir
 
@@ -26,3 +27,8 @@ def write_once(df: DataFrame, job: str) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def keyed(docs: DataFrame, column: str = "text_key") -> DataFrame:
+    """``docs`` with the MD5 digest of ``text``; a null text counts as empty."""
+    return docs.withColumn(column, F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.llm.common import read_table
+from rosterkit.llm.leaks import find_leaks
 from rosterkit.llm.near_duplicates import duplicate_classes
 from rosterkit.llm.packing import pack_pieces, token_pieces
 from rosterkit.llm.quality import judge_documents
@@ -79,3 +80,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document and benchmark item whose text it holds."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_key")

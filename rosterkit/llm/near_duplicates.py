@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from rosterkit.llm.common import write_once
+from rosterkit.llm.common import keyed, write_once
 from rosterkit.llm.shingles import mix, shingle_sets, text_batches
 
 BANDS, ROWS = 16, 4
@@ -66,11 +66,6 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         work, "doc_id long, text_key binary, bands array<long>")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text_key``; a null text counts as empty."""
-    return docs.withColumn("text_key", F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))))
-
-
 def candidates(members: DataFrame) -> DataFrame:
     """Pairs ``text_key``, ``leader`` worth verifying, from rows of ``text_key``, ``bucket``.
 
@@ -181,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class of :func:`duplicate_classes`, all columns as they were."""
     kept = write_once(duplicate_classes(docs, threshold).where("kept").groupBy("doc_id", "text_key").agg(
         F.count(F.lit(1)).alias("_rows")).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"), "near-duplicates")
-    keyed_docs = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))))
+    keyed_docs = keyed(docs, "_text_key")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     once = keyed_docs.join(kept.where("_rows = 1"), same, "left_semi")
     # Only rows that repeat both id and text need to be gathered.
