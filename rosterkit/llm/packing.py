@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rosterkit.llm.common import shuffle_width, write_once
-from rosterkit.llm.tokens import TextEncoder
+from rosterkit.llm.tokens import shared_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     step = 4 * capacity
 
     def cut(batches):
-        encoder = TextEncoder(spec.value)
+        encoder = shared_encoder(spec.value)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at:at + 2000]
@@ -48,33 +48,47 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES)
 
 
-def _pair(free: np.ndarray, total: int) -> tuple[int, int] | None:
-    """Two available lengths that sum to ``total``, the most unequal ones first."""
-    half = total // 2
-    if half < 1:
+class Pool:
+    """Numbers of unpacked pieces by length, with the available lengths as the bits of two integers, one
+    of them reversed, so that all pairs with a given sum are found by one shift."""
+
+    def __init__(self, counts: np.ndarray, capacity: int):
+        self.left, self.capacity = counts.tolist(), capacity
+        self.bits = sum(1 << n for n, count in enumerate(self.left) if count)
+        self.mirrored = sum(1 << capacity - n for n, count in enumerate(self.left) if count)
+
+    def take(self, length: int, count: int) -> None:
+        """Remove ``count`` pieces, or put them back if negative."""
+        self.left[length] -= count
+        if bool(self.left[length]) != bool(self.bits >> length & 1):
+            self.bits ^= 1 << length
+            self.mirrored ^= 1 << self.capacity - length
+
+    def pair(self, total: int) -> tuple[int, int] | None:
+        """Two available lengths with this sum, the most unequal ones."""
+        both = self.bits & self.mirrored >> self.capacity - total
+        if total % 2 == 0 and self.left[total // 2] == 1:
+            both &= ~(1 << total // 2)
+        return (both.bit_length() - 1, total - both.bit_length() + 1) if both else None
+
+    def fill(self, gap: int) -> tuple[int, ...] | None:
+        """One, two or three available lengths that sum to ``gap``; none are needed for 0."""
+        if gap == 0:
+            return ()
+        if self.left[gap]:
+            return (gap,)
+        if found := self.pair(gap):
+            return found
+        below = self.bits & (1 << gap) - 1
+        while below:
+            first = below.bit_length() - 1
+            below ^= 1 << first
+            self.take(first, 1)
+            found = self.pair(gap - first)
+            self.take(first, -1)
+            if found:
+                return (first, *found)
         return None
-    both = (free[1:half + 1] > 0) & (free[total - 1:total - half - 1:-1] > 0)
-    if total % 2 == 0:
-        both[half - 1] = free[half] > 1
-    at = int(both.argmax())
-    return (total - at - 1, at + 1) if both[at] else None
-
-
-def exact_fill(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that fill ``gap`` exactly; ``free`` counts pieces by length."""
-    if gap == 0:
-        return ()
-    if free[gap]:
-        return (gap,)
-    if found := _pair(free, gap):
-        return found
-    for first in np.flatnonzero(free[:gap - 1])[::-1]:
-        free[first] -= 1
-        found = _pair(free, gap - int(first))
-        free[first] += 1
-        if found:
-            return (int(first), *found)
-    return None
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -86,25 +100,24 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     left goes, longest first, to the fullest sequence with room.  Work and result depend on
     the number of different lengths, not on the number of pieces.
     """
-    free = counts.astype(np.int64).copy()
+    pool = Pool(counts, capacity)
     patterns: list[tuple[tuple[int, ...], int]] = []
     for longest in range(capacity, 0, -1):
-        while free[longest]:
-            free[longest] -= 1
-            rest = exact_fill(free, capacity - longest)
-            free[longest] += 1
+        while pool.left[longest]:
+            pool.take(longest, 1)
+            rest = pool.fill(capacity - longest)
+            pool.take(longest, -1)
             if rest is None:
                 break
-            pattern = (longest, *rest)
-            need = Counter(pattern)
-            times = min(int(free[n]) // k for n, k in need.items())
+            need = Counter((longest, *rest))
+            times = min(pool.left[n] // k for n, k in need.items())
             for n, k in need.items():
-                free[n] -= k * times
-            patterns.append((pattern, times))
+                pool.take(n, k * times)
+            patterns.append(((longest, *rest), times))
 
     room: dict[int, list[tuple[tuple[int, ...], int]]] = {}
-    for length in np.flatnonzero(free)[::-1].tolist():
-        left = int(free[length])
+    for length in range(capacity, 0, -1):
+        left = pool.left[length]
         while left:
             gap = min((g for g in room if g >= length), default=None)
             if gap is None:

@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import functools
+import re
+
 import numpy as np
 
+# A full stop or comma between an ASCII letter and white space is a token of its own.
+LONE_MARK = re.compile("(?<=[a-z])[.,](?=[ \n])")
+
+
+class _Fallback(dict):
+    """Words of one call, and all others from the words remembered."""
+
+    def __init__(self, known: dict[str, bytes]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> bytes:
+        return self.known[word]
+
 
 class TextEncoder:
     """Encodes texts with one tokenizer, remembering the ids of words it has met.
 
-    For tokenizers whose tokens never reach across a space or line feed and that drop white
-    space, the ids of a text are those of its words, one after the other.  ``spec`` is the
-    content of the tokenizer's JSON file.  At most ``max_words`` words are remembered.
+    For tokenizers that ignore case and white space, and whose tokens hold either letters or marks and
+    never reach across a space or line feed, the ids of a text are those of its words, one after the
+    other.  ``spec`` is the content of the tokenizer's JSON file.  The first ``max_words`` words are
+    remembered, others are encoded once per call.
     """
 
-    def __init__(self, spec: str, max_words: int = 1_500_000):
+    def __init__(self, spec: str, max_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -23,13 +41,20 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as unsigned little-endian 32-bit integers; a null text has none."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > self.max_words:
-            self.known = {"": b""}
+        # The tokenizer lowers letter by letter, without the special form of a sigma at a word's end.
+        lowered = [(text or "").replace("\u03a3", "\u03c3").lower() for text in texts]
+        split = [LONE_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ") for text in lowered]
         known = self.known
         new = list({word for words in split for word in words if word not in known})
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
+        rare = known if len(known) + len(new) <= self.max_words else _Fallback(known)
+        for at in range(0, len(new), 20_000):
+            part = new[at:at + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+                rare[word] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join(map(rare.__getitem__, words)) for words in split]
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(spec: str) -> TextEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return TextEncoder(spec)
