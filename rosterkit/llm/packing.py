@@ -33,8 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     def cut(batches):
         encoder = shared_encoder(spec.value)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
                 rows = []
                 for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist())):
                     ids += end

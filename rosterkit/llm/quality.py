@@ -114,7 +114,8 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules(), column: str
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([judge(text, rules) for text in texts], columns=names)
 
-    return docs.withColumn(column, measure(F.col("text").cast("string")))
+    # Marked so that a filter on the verdict doesn't judge every text a second time.
+    return docs.withColumn(column, measure.asNondeterministic()(F.col("text").cast("string")))
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:

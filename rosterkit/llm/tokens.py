@@ -31,7 +31,7 @@ class TextEncoder:
     remembered, others are encoded once per call.
     """
 
-    def __init__(self, spec: str, max_words: int = 600_000):
+    def __init__(self, spec: str, max_words: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
