@@ -18,8 +18,8 @@ def bit(i: Column) -> Column:
 def day_mask(day_prefs: Column) -> Column:
     """Bit mask of the ids in a comma list; null when empty or any item is not an id 0-7."""
     items = F.transform(F.split(day_prefs, ","), lambda s: strip_ws(s))
-    valid = F.forall(items, lambda s: s.rlike(r"^\+?[0-9]+$") & (s.cast("bigint") < DAY_TYPES))
-    ids = F.array_distinct(F.transform(items, lambda s: s.cast("int")))
+    valid = F.forall(items, lambda s: s.rlike(r"^\+?0*[0-7]$"))
+    ids = F.array_distinct(F.transform(items, lambda s: s.try_cast("int")))
     mask = F.aggregate(ids, F.lit(0), lambda acc, i: acc.bitwiseOR(bit(i)))
     return F.when(day_prefs.isNotNull() & (day_prefs != "") & valid, mask).cast("int")
 

@@ -11,8 +11,8 @@ household directly for "senior" households and through a gate of capacity 1 for
 ones, household -> sink with capacity ``min(period_cap, M - prior_count)``.  A gate lets at
 most one junior sit at an event, which is exactly the pair rule when no tenure is negative
 (seniors have tenure >= 1, juniors 0).  With negative tenures an event may instead use the
-split seniors >= s, juniors >= 1 - s for some s > 1; those choices are searched exhaustively
-up to ``max_branches`` combinations.  Units into the sink cost the square of the household's
+split seniors >= s, juniors >= 1 - s for some s > 1.  The flow is first solved with every junior
+allowed, and only an event whose pair then breaks the rule is tried with each of its splits.  Units into the sink cost the square of the household's
 running total, so among optimal rosters the flow picks an even spread.
 
 Spark groups the inputs by team (``cogroup(...).applyInPandas``); a team's problem is small
@@ -21,8 +21,6 @@ Spark groups the inputs by team (``cogroup(...).applyInPandas``); a team's probl
 
 from __future__ import annotations
 
-import itertools
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +29,14 @@ from rosterkit.operators.common import ship_package
 from rosterkit.operators.flow import FlowGraph
 
 SOLUTION_SCHEMA = "team_id long, status string, max_load long, event_id long, parent_id long"
-OPTIMAL, INFEASIBLE, NOT_SOLVED = "Optimal", "Infeasible", "Not Solved"
+OPTIMAL, INFEASIBLE = "Optimal", "Infeasible"
+
 
+def _flow_roster(events, eligible, prior, tenure, caps, bounds, seats):
+    """One flow try; returns {event: [households]} or None when some seat stays empty.
 
-def _flow_roster(events, eligible, prior, tenure, caps, splits, seats):
-    """One flow try; returns {event: [households]} or None when some seat stays empty."""
+    ``bounds`` has, per event, the least tenure of seniors and of juniors.
+    """
     households = sorted(prior)
     e_node = {e: 2 + i for i, e in enumerate(events)}
     g_node = {e: 2 + len(events) + i for i, e in enumerate(events)}
@@ -43,13 +44,13 @@ def _flow_roster(events, eligible, prior, tenure, caps, splits, seats):
     g = FlowGraph(2 + 2 * len(events) + len(households))
     handles = []
     for e in events:
-        s = splits[e]
+        senior, junior = bounds[e]
         g.add_edge(0, e_node[e], seats, 0)
         g.add_edge(e_node[e], g_node[e], 1, 0)
         for h in eligible[e]:
-            if tenure[h] >= s:
+            if tenure[h] >= senior:
                 handles.append((e, h, g.add_edge(e_node[e], h_node[h], 1, 0)))
-            elif tenure[h] >= 1 - s:
+            elif tenure[h] >= junior:
                 handles.append((e, h, g.add_edge(g_node[e], h_node[h], 1, 0)))
     for h in households:
         for j in range(1, caps[h] + 1):
@@ -64,7 +65,20 @@ def _flow_roster(events, eligible, prior, tenure, caps, splits, seats):
     return roster
 
 
-def solve_team(events, eligible, prior, tenure, period_cap=2, seats=2, max_branches=4096):
+def _lawful_roster(events, eligible, prior, tenure, caps, splits, bounds, seats):
+    """A roster whose pairs all keep the tenure rule, or None; settles one broken event after another."""
+    roster = _flow_roster(events, eligible, prior, tenure, caps, bounds, seats)
+    if roster is None:
+        return None
+    broken = next((e for e in events if sum(tenure[h] for h in roster[e]) < 1), None)
+    if broken is None:
+        return roster
+    tries = (_lawful_roster(events, eligible, prior, tenure, caps, splits, {**bounds, broken: (s, 1 - s)}, seats)
+             for s in splits[broken])
+    return next((found for found in tries if found is not None), None)
+
+
+def solve_team(events, eligible, prior, tenure, period_cap=2, seats=2):
     """Exact min-max assignment of one team.
 
     events: event ids; eligible: event id -> eligible candidate ids; prior / tenure: candidate
@@ -76,24 +90,16 @@ def solve_team(events, eligible, prior, tenure, period_cap=2, seats=2, max_branc
     if not prior or any(len(eligible.get(e, ())) < seats for e in events):
         return INFEASIBLE, None, {}
     eligible = {e: sorted(set(eligible[e])) for e in events}
-    choices = []
-    for e in events:
-        low = sorted({1 - tenure[h] for h in eligible[e] if tenure[h] < 0})
-        choices.append([1] + low)
-    combos = 1
-    for c in choices:
-        combos *= len(c)
+    splits = {e: [1, *sorted({1 - tenure[h] for h in eligible[e] if tenure[h] < 0})] for e in events}
+    bounds = {e: (1, 1 - max(1, *(tenure[h] for h in eligible[e]))) for e in events}
     top = max(prior.values())
     for m in range(top, top + period_cap + 1):
         caps = {h: min(period_cap, m - p) for h, p in prior.items()}
         if sum(caps.values()) < seats * len(events):
             continue
-        for n, pick in enumerate(itertools.product(*choices)):
-            if n >= max_branches:
-                return NOT_SOLVED, None, {}
-            roster = _flow_roster(events, eligible, prior, tenure, caps, dict(zip(events, pick)), seats)
-            if roster is not None:
-                return OPTIMAL, m, roster
+        roster = _lawful_roster(events, eligible, prior, tenure, caps, splits, bounds, seats)
+        if roster is not None:
+            return OPTIMAL, m, roster
     return INFEASIBLE, None, {}
 
 

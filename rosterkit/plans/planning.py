@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from rosterkit.functions.days import day_mask
 from rosterkit.operators import assign, edits, households as hh, history as hist, pairs, profile, report, schedule as sch
 from rosterkit.operators.common import without_teams
 from rosterkit.sources.tables import Tables
-from rosterkit.sources.workspace import run_dir
+from rosterkit.sources.workspace import run_dir, write_once
 
 INVALID, EMPTY = "Invalid", "Empty"
 
@@ -27,9 +26,8 @@ class Planner:
     """Intermediate tables of the planning job.
 
     With ``reuse`` the tables that several actions read (duty events, candidates, eligible
-    pairs, validation and status) are persisted, so a job that checkpoints the solver output
-    and then writes several tables computes each of them once.  Persisted blocks are
-    recomputed from lineage if an executor is lost.
+    pairs, validation and status) are written once to a new folder of the shared workspace.
+    Each planner has its own, so a later job sees the source tables as they are by then.
     """
 
     def __init__(self, tables: Tables, params: PlanParams = DEFAULT, reuse: bool = False):
@@ -38,7 +36,7 @@ class Planner:
         self.reuse = reuse
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
+        return write_once(df, "planning") if self.reuse else df
 
     # --- schedule -------------------------------------------------------------------------
     @cached_property

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over table folders.
 
-Sources watch a folder for Parquet files of one table (``{name}*.parquet``).  Sinks are
+Sources watch a folder for one table: files ``{name}*.parquet``, or folders of part files so named.  Sinks are
 ``foreachBatch`` writers that keep a keyed result table per micro-batch version, so a
 restart from the checkpoint neither loses nor double-counts a batch.
 """
@@ -23,10 +23,10 @@ SEAT_COUNTS = T.StructType([
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir}/{name}*.parquet")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -83,8 +83,7 @@ def extract_history_stream(spark: SparkSession, base_dir: str, root: str) -> Dat
     def extract_batch(batch: DataFrame, batch_id: int) -> None:
         msg.extract_history(batch, holidays).write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id}")
 
+    # An empty first part, so that there is a table to read before any message has come.
+    spark.createDataFrame([], HISTORY).write.mode("overwrite").parquet(f"{root}/rows/batch=-1")
     _run(duty, extract_batch, f"{root}/checkpoint")
-    try:
-        return spark.read.schema(HISTORY).parquet(f"{root}/rows").select(*[f.name for f in HISTORY.fields])
-    except Exception:
-        return spark.createDataFrame([], HISTORY)
+    return spark.read.schema(HISTORY).parquet(f"{root}/rows").select(*[f.name for f in HISTORY.fields])

@@ -98,3 +98,12 @@ def test_random_small_teams_match_brute_force(seed):
     else:
         assert status == OPTIMAL and max_load == expected
         check_roster(events, eligible, prior, tenure, max_load, roster)
+
+
+def test_many_events_with_one_household_before_its_first_year():
+    events = list(range(13))
+    tenure = {h: 3 for h in range(30)} | {30: -1}
+    prior = {h: h % 5 for h in tenure}
+    status, load, roster = solve_team(events, {e: list(tenure) for e in events}, prior, tenure)
+    assert status == "Optimal" and load == 4
+    assert all(len(set(pair)) == 2 and sum(tenure[h] for h in pair) >= 1 for pair in roster.values())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from rosterkit import jobs
 from rosterkit.config import DEFAULT
+from rosterkit.functions.days import day_mask
 from rosterkit.operators import assign, report
 from rosterkit.plans.planning import EMPTY, INVALID, Planner
 from rosterkit.sources.tables import load
@@ -117,3 +120,21 @@ def test_append_rosters_keeps_every_row(spark):
     b = spark.createDataFrame([("Fir", "Oak", 2, 1), ("Fir", "Oak", 2, 1)], "duty1 string, duty2 string, team_id long, event_id long")
     out = report.append_rosters(a, b)
     assert out.columns == a.columns and out.count() == 3
+
+
+def test_a_later_plan_sees_replaced_history(spark, tmp_path):
+    """The same folder and session give new results once the history file has changed."""
+    folder = tmp_path / "teams"
+    shutil.copytree(data_dir("sf0.001"), folder)
+    before = jobs.load_totals(spark, str(folder)).collect()
+    history = spark.read.parquet(str(folder / "history.parquet"))
+    history.limit(0).write.parquet(str(tmp_path / "empty"))
+    part = next((tmp_path / "empty").glob("part-*.parquet"))
+    shutil.copy(part, folder / "history.parquet")
+    spark.catalog.refreshByPath(str(folder / "history.parquet"))
+    assert sorted(before) != sorted(jobs.load_totals(spark, str(folder)).collect())
+
+
+def test_day_mask_of_an_overlong_number_is_null(spark):
+    rows = spark.createDataFrame([("5,99999999999999999999",), ("005, 1",)], "d string").select(day_mask(F.col("d"))).collect()
+    assert [r[0] for r in rows] == [None, 34]

@@ -95,3 +95,12 @@ def test_versions_without_a_commit_are_not_read(spark):
     assert latest_version(spark, root) == 1
     assert rows_of_spark(read_latest(spark, root, streams.SEAT_COUNTS)) == [(1, "Ash", 3)]
     assert rows_of_spark(read_latest(spark, root, streams.SEAT_COUNTS, before=1)) == [(1, "Ash", 2)]
+
+
+def test_streams_read_tables_of_part_files(spark):
+    """A table that is a folder of part files gives the same counts as the batch read."""
+    history = read_table(spark, data_dir("odd"), "history")
+    folder = tempfile.mkdtemp(prefix="rosterkit-watch-")
+    history.repartition(3).write.parquet(os.path.join(folder, "history.parquet"))
+    result = streams.running_duty_counts(spark, folder, tempfile.mkdtemp(prefix="rosterkit-stream-"))
+    assert sorted_rows(result) == sorted_rows(hist.seat_counts(history))
