@@ -1,4 +1,4 @@
-"""Reading corpus tables and writing intermediate results once."""
+"""Small helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -7,24 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.sources.workspace import run_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def write_once(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table in a new folder of the shared workspace.
-
-    The rows are computed once, later readers see the same ones, and a lost executor costs a
-    reread instead of the steps before.
-    """
-    path = os.path.join(run_dir(df.sparkSession, job), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

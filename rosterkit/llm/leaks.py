@@ -31,7 +31,7 @@ class LeakRules:
     block: items searched for together; each block takes three passes over the documents.
     """
 
-    common_share: float = 0.02
+    common_share: float = 0.5
     dimensions: int = 256
     min_cosine: float = 0.4
     copied: float = 0.8
@@ -173,7 +173,7 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
     words, counts = word_hashes(items["text"].tolist())
     terms = np.unique(words)
     frequency, rows = document_frequency(docs, terms)
-    weights = np.where(frequency <= max(1.0, rules.common_share * rows), np.log((rows + 1) / (frequency + 0.5)), 0.0)
+    weights = np.where(frequency <= rules.common_share * rows, np.log((rows + 1) / (frequency + 0.5)), 0.0)
     matrix = np.zeros((len(items), len(terms)))
     np.add.at(matrix, (np.repeat(np.arange(len(items)), counts), np.searchsorted(terms, words)), 1)
     matrix *= weights

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rosterkit.llm.common import shuffle_width, write_once
+from rosterkit.llm.common import shuffle_width
 from rosterkit.llm.tokens import shared_encoder
+from rosterkit.sources.workspace import write_once
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 

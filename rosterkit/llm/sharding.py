@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterkit.llm.common import shuffle_width, write_once
+from rosterkit.llm.common import shuffle_width
+from rosterkit.sources.workspace import write_once
 
 
 def shard_by_bytes(rows: DataFrame, size: str, order_by: list[str | Column], shards: int = 16) -> DataFrame:
