@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.llm.common import keyed
-from rosterkit.llm.shingles import text_batches, word_hashes
+from rosterkit.llm.shingles import mix, text_batches, word_hashes
 
 # Passages are windows of this many words that begin every half window.
 WINDOW = 32
 STRIDE = WINDOW // 2
+# HyperLogLog registers for each term.
+REGISTERS = 256
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """How alike a passage and an item must be.
 
-    common_share: terms in more than this share of documents carry no weight.
+    common_share, common_documents: terms in more documents than this share of them and this number together
+        carry no weight; copies of a passage count once.
     dimensions: size of the latent space.
     min_cosine: least similarity there for a passage to be checked.
     copied: an item leaks if this share of its words is in the document in order.
@@ -31,7 +34,8 @@ class LeakRules:
     block: items searched for together; each block takes three passes over the documents.
     """
 
-    common_share: float = 0.5
+    common_share: float = 0.02
+    common_documents: int = 10
     dimensions: int = 256
     min_cosine: float = 0.4
     copied: float = 0.8
@@ -107,25 +111,51 @@ def _texts(docs: DataFrame, work):
     return run
 
 
-def document_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many documents each term occurs, and the number of documents."""
+def surroundings(words: np.ndarray, counts: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A hash of the two words before and the two after each given place."""
+    at = place + (np.cumsum(counts) - counts)[text]
+    around = np.zeros(len(at), np.uint64)
+    for step in (-2, -1, 1, 2):
+        inside = (place + step >= 0) & (place + step < counts[text])
+        around = around * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, words[np.clip(at + step, 0, len(words) - 1)], np.uint64(0))
+    return mix(around)
+
+
+def distinct_counts(registers: np.ndarray) -> np.ndarray:
+    """How many different hashes each row of HyperLogLog registers has seen, within some 7 % for 256 of them."""
+    size = registers.shape[1]
+    estimate = 0.7213 / (1 + 1.079 / size) * size * size / np.exp2(-registers.astype(np.float64)).sum(axis=1)
+    empty = (registers == 0).sum(axis=1)
+    return np.where((estimate <= 2.5 * size) & (empty > 0), size * np.log(size / np.maximum(empty, 1)), estimate)
+
+
+def independent_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many documents each term occurs, and the number of documents.
+
+    A term that many documents hold between the same words was copied with them: it counts once
+    for each of its different surroundings, so a passage doesn't become common by being copied.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches):
-        found, rows = np.zeros(len(shared.value), np.int64), 0
+        terms = shared.value
+        found, registers = np.zeros(len(terms) + 1, np.int64), np.zeros(len(terms) * REGISTERS, np.uint8)
         for batch in batches:
             texts = batch["text"].tolist()
-            rows += len(texts)
+            found[-1] += len(texts)
             for part in text_batches(texts):
-                _, _, text, _, term = term_hits(texts[part], shared.value)
-                found += np.bincount(np.unique(text << 32 | term) & 0xFFFFFFFF, minlength=len(found))
-        at = np.flatnonzero(found)
-        yield pd.DataFrame({"term": np.append(at, -1), "n": np.append(found[at], rows)})
+                words, counts, text, place, term = term_hits(texts[part], terms)
+                found[:-1] += np.bincount(np.unique(text << 32 | term) & 0xFFFFFFFF, minlength=len(terms))
+                around = surroundings(words, counts, text, place)
+                zeros = 53 - np.frexp((around >> np.uint64(12)).astype(np.float64))[1]
+                np.maximum.at(registers, term * REGISTERS + (around % np.uint64(REGISTERS)).astype(np.int64), zeros.astype(np.uint8))
+        yield pd.DataFrame({"found": [found.tobytes()], "registers": [registers.tobytes()]})
 
-    total = np.zeros(len(terms) + 1, np.int64)
-    for term, n in docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        total[term] = n
-    return total[:-1], int(total[-1])
+    # One row of a size set by the block of items comes from each task; they are merged in a tree.
+    parts = docs.select("text").mapInPandas(count, "found binary, registers binary").rdd.map(
+        lambda row: (np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.uint8)))
+    found, registers = parts.treeReduce(lambda a, b: (a[0] + b[0], np.maximum(a[1], b[1])))
+    return np.minimum(found[:-1], distinct_counts(registers.reshape(-1, REGISTERS))), int(found[-1])
 
 
 def latent_space(docs: DataFrame, space: Space, items: np.ndarray, dimensions: int) -> np.ndarray:
@@ -172,8 +202,8 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
     """Leaks of one block of items; see :func:`find_leaks`."""
     words, counts = word_hashes(items["text"].tolist())
     terms = np.unique(words)
-    frequency, rows = document_frequency(docs, terms)
-    weights = np.where(frequency <= rules.common_share * rows, np.log((rows + 1) / (frequency + 0.5)), 0.0)
+    frequency, rows = independent_frequency(docs, terms)
+    weights = np.where(frequency <= rules.common_share * rows + rules.common_documents, np.log((rows + 1) / (frequency + 0.5)), 0.0)
     matrix = np.zeros((len(items), len(terms)))
     np.add.at(matrix, (np.repeat(np.arange(len(items)), counts), np.searchsorted(terms, words)), 1)
     matrix *= weights
@@ -238,6 +268,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         rows["answer"] = [given if given else answer_of(text) for given, text in zip(rows["answer"], rows["text"])]
         return _search(docs, rows, rules)
 
+    if docs.isEmpty():
+        return found
     for row in items.toLocalIterator():
         block.append(tuple(row))
         if len(block) == rules.block:
