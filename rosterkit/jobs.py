@@ -388,19 +388,19 @@ def message_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each announcement line with its block number and whether it starts a block."""
-    lines = msg.message_lines(load(spark, base_dir).messages)
+    lines = msg.message_lines(msg.by_message(load(spark, base_dir).messages))
     return msg.segment_slots(lines).select("message_id", "line_no", "block_no", "is_boundary")
 
 
 def slot_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each block's date, inherited from the last dated block above when it has none."""
     messages = load(spark, base_dir).messages
-    return msg.slot_dates(msg.segment_slots(msg.message_lines(messages)), messages)
+    return msg.slot_dates(msg.segment_slots(msg.message_lines(msg.by_message(messages))), messages)
 
 
 def slot_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each block describes a practice match or a tournament."""
-    return msg.slot_notes(msg.segment_slots(msg.message_lines(load(spark, base_dir).messages)))
+    return msg.slot_notes(msg.segment_slots(msg.message_lines(msg.by_message(load(spark, base_dir).messages))))
 
 
 def slot_fields(spark: SparkSession, base_dir: str) -> DataFrame:

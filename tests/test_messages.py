@@ -112,6 +112,32 @@ def test_odd_blocks(spark, holidays):
     ]
 
 
+# Made-up: one date is revised, then a slot is added to another; a notice follows a full duty line.
+ADDITION = """➖➖➖
+💟 2月3日
+🕘 9:00~11:00
+お当番:Fir、Oak
+持ち物は水筒です
+➖➖➖
+💟 2月4日
+🕘 9:00~11:00
+お当番:Ash、Elm
+⚠️変更後⚠️
+💟 2月4日
+🕙 10:00~12:00
+お当番:Ash、Yew
+✨追加✨
+💟 2月3日
+🕓 16:00~18:00
+お当番:役員➕Pine"""
+
+
+def test_an_addition_keeps_earlier_slots_and_notices_are_no_names(spark, holidays):
+    m = frame(spark, [(1, 7, "duty", 2024, dt.datetime(2024, 1, 30), ADDITION)])
+    got = sorted((r.day, r.time_range, r.duty1, r.duty2) for r in msg.extract_history(m, holidays).collect())
+    assert got == [(3, "16:00~18:00", "役員", "Pine"), (3, "9:00~11:00", "Fir", "Oak"), (4, "10:00~12:00", "Ash", "Yew")]
+
+
 def test_repeated_paste_is_found(spark):
     m = frame(spark, [(5, 9, "duty", 2024, dt.datetime(2024, 2, 29), ODD),
                       (6, 9, "duty", 2024, dt.datetime(2024, 2, 28), ODD),
