@@ -84,7 +84,9 @@ def candidates(members: DataFrame) -> DataFrame:
 
 def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text_key`` and its shingle set (packed 64-bit hashes) for the texts named in ``wanted``."""
-    texts = keyed(docs.select("text")).join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    # Copies are combined where they are read, so a text that many rows share is sent once from each task.
+    texts = keyed(docs.select(F.col("text").cast("string"))).groupBy("text_key").agg(F.min("text").alias("text")).join(
+        wanted, "text_key", "left_semi")
 
     def work(batches):
         for batch in batches:
