@@ -14,7 +14,6 @@ from rosterkit.sources.workspace import write_once
 
 BANDS, ROWS = 16, 4
 SIZE = BANDS * ROWS
-ROUNDS = 3
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -113,27 +112,36 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def verified_links(docs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """``a``, ``b``: different texts found similar.  Texts that are unlike the leader of their bucket meet
-    again, in buckets split by one more band, for up to ``ROUNDS`` rounds."""
+    """``a``, ``b``: different texts found similar.
+
+    Texts unlike the leader of their bucket meet again without it, together with those of its copies that
+    can still be similar to one of them: by the triangle inequality of Jaccard distances, a copy much
+    nearer to the leader than any unlike text cannot.  Buckets are split by one more band each time, and
+    this goes on until no bucket has an unlike text.
+    """
     members = nodes.select("text_key", "bands", F.explode("bands").alias("bucket"))
-    links = None
-    for turn in range(ROUNDS):
+    links, sets, turn = None, None, 0
+    while True:
         pairs = write_once(candidates(members.select("text_key", "bucket")), "near-duplicates")
         unique = pairs.select("text_key", "leader").distinct()
-        sets = write_once(shingles_of(docs, pairs.select("text_key").union(pairs.select("leader")).distinct()), "near-duplicates")
+        if sets is None:  # Later rounds only hold texts of the first.
+            sets = write_once(shingles_of(docs, pairs.select("text_key").union(pairs.select("leader")).distinct()), "near-duplicates")
         scored = write_once(
             unique.join(sets, "text_key").withColumnRenamed("shingles", "own")
             .join(sets.select(F.col("text_key").alias("leader"), "shingles"), "leader")
-            .select("text_key", "leader", (jaccard("own", "shingles") >= threshold).alias("similar")), "near-duplicates")
-        found = scored.where("similar").select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
+            .select("text_key", "leader", jaccard("own", "shingles").alias("similarity")), "near-duplicates")
+        found = scored.where(F.col("similarity") >= threshold).select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
         links = found if links is None else links.union(found)
-        rest = pairs.join(scored.where("not similar"), ["text_key", "leader"]).select("text_key", "bucket")
-        if turn + 1 == ROUNDS or rest.isEmpty():
-            break
+        if scored.where(F.col("similarity") < threshold).isEmpty():
+            return links
+        judged = pairs.join(scored, ["text_key", "leader"])
+        nearest = judged.where(F.col("similarity") < threshold).groupBy("bucket").agg(F.max("similarity").alias("nearest"))
+        rest = judged.join(nearest, "bucket").where(
+            (F.col("similarity") < threshold) | (F.col("similarity") <= F.col("nearest") + (1 - threshold)))
         split = F.element_at("bands", F.pmod(F.hash("bucket"), F.lit(BANDS)) + 1)
-        members = rest.join(nodes.select("text_key", "bands"), "text_key").select(
+        members = rest.select("text_key", "bucket").join(nodes.select("text_key", "bands"), "text_key").select(
             "text_key", "bands", F.xxhash64("bucket", split, F.lit(turn)).alias("bucket"))
-    return links
+        turn += 1
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -160,7 +168,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     and ``kept``, true for all rows of the one text and doc_id that stands for the class.
 
     A class holds equal texts and those joined by links of at least ``threshold`` Jaccard similarity
-    of five-word shingles.  Null and empty texts are equal texts.  Reads ``doc_id`` and ``text`` only.
+    of five-word shingles.  Every link is verified, but a text whose only link is near the threshold
+    can be missed, as candidates come from sketches.  Null and empty texts are equal texts.  Reads ``doc_id`` and ``text`` only.
     """
     rows = write_once(sketch_documents(docs), "near-duplicates")
     nodes = write_once(rows.groupBy("text_key").agg(
