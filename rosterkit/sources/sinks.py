@@ -4,6 +4,7 @@ and the staged copies of the source tables."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,7 @@ from pyspark.sql import types as T
 from rosterkit.sources.files import read_text_table, typed, write_csv
 from rosterkit.sources.schemas import ROSTER, SCHEDULE, TABLES
 from rosterkit.sources.tables import read_table
-
-DOCUMENT_BUCKETS = 64
+from rosterkit.streaming.versioned import latest_version, record_version
 
 
 def document_key(df: DataFrame) -> F.Column:
@@ -23,24 +23,23 @@ def document_key(df: DataFrame) -> F.Column:
     return F.sha2(body, 256)
 
 
-def publish_documents(df: DataFrame, path: str, buckets: int = DOCUMENT_BUCKETS) -> None:
+def publish_documents(df: DataFrame, path: str) -> None:
     """Writes one JSON document per distinct row, keyed by its content, null fields written.
 
-    Documents are grouped into buckets by key and each bucket is overwritten as a whole, so a
-    rerun, or a restart after a stop, rewrites the same documents instead of adding copies.
+    Each call writes the full set to a folder of its own and then switches readers to it, so
+    deleted rows disappear, and a call cut short leaves the earlier documents published.
     """
+    version = time.time_ns()
     docs = df.distinct().withColumn("doc_key", document_key(df))
-    docs = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_key"), F.lit(buckets)))
-    (
-        docs.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-        .partitionBy("bucket").json(path)
-    )
+    docs.write.option("ignoreNullFields", "false").json(f"{path}/v={version}")
+    record_version(df.sparkSession, path, version)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents published last."""
     schema = T.StructType([*SCHEDULE.fields, T.StructField("doc_key", T.StringType())])
-    return spark.read.schema(schema).json(path).select(*[f.name for f in SCHEDULE.fields])
+    documents = spark.read.schema(schema).json(f"{path}/v={latest_version(spark, path)}")
+    return documents.select(*[f.name for f in SCHEDULE.fields])
 
 
 def export_roster_csv(roster: DataFrame, path: str) -> DataFrame:

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def record_version(spark: SparkSession, root: str, version: int) -> None:
+    marker = spark.createDataFrame([(1,)], "committed int")
+    marker.write.mode("overwrite").parquet(f"{root}/_commits/version={version}")
+
+
 def commit_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/v={version}")
-    marker = df.sparkSession.createDataFrame([(1,)], "committed int")
-    marker.write.mode("overwrite").parquet(f"{root}/_commits/version={version}")
+    record_version(df.sparkSession, root, version)
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:

@@ -67,6 +67,9 @@ def test_published_documents_are_distinct_and_stable(spark):
     sinks.publish_documents(schedule.union(schedule), path)
     second = sorted(rows_of_spark(sinks.read_documents(spark, path)), key=repr)
     assert first == second == sorted(rows_of_spark(schedule.distinct()), key=repr)
+    one = schedule.limit(1)
+    sinks.publish_documents(one, path)
+    assert rows_of_spark(sinks.read_documents(spark, path)) == rows_of_spark(one)
 
 
 def test_roster_export_round_trip(spark):
