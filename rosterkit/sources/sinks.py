@@ -49,7 +49,7 @@ def export_roster_csv(roster: DataFrame, path: str) -> DataFrame:
     """
     write_csv(roster.repartition("team_id").sortWithinPartitions("team_id", "event_id"), path)
     spark = roster.sparkSession
-    return typed(read_text_table(spark, path), ROSTER)
+    return typed(read_text_table(spark, path, multi_line=True), ROSTER)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:

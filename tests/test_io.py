@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from rosterkit import jobs
 from rosterkit.operators import edits
 from rosterkit.sources import files, sinks
@@ -113,11 +115,16 @@ def test_source_files_listed_without_contents(spark):
     assert "content" not in listed.columns
 
 
+def test_roster_export_keeps_line_feeds_in_names(spark):
+    # Made-up name.
+    roster = jobs.roster_from_edits(spark, data_dir("odd")).limit(1).withColumn("duty1", F.lit("Fir\nOak"))
+    back = sinks.export_roster_csv(roster, os.path.join(fresh_dir(), "roster"))
+    assert [r.duty1 for r in back.collect()] == ["Fir\nOak"]
+
+
 def test_published_documents_write_null_fields(spark):
     import json
 
-    from pyspark.sql import functions as F
-
     schedule = read_table(spark, data_dir("odd"), "schedule")
     with_null = schedule.filter(F.col("time_range").isNull())
     assert with_null.count() > 0
