@@ -1,4 +1,4 @@
-"""Near-duplicate documents by ProbMinHash sketches, banding and exact verification."""
+"""Near-duplicate documents: sketches gather groups of copies, and an exact join on rare shingles finds all other links."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from rosterkit.sources.workspace import write_once
 BANDS, ROWS = 16, 4
 SIZE = BANDS * ROWS
 _STEP = np.uint64(0xD1342543DE82EF95)
+# Shingles are counted in this many cells.  The counts only set an order, so shared cells cost time, not links.
+CELLS = 1 << 18
 
 
 def sketch(texts: list[str | None]) -> np.ndarray:
@@ -51,19 +53,60 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (the MD5 digest of the text) and ``bands`` of every row."""
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared workspace; the shuffle files that made it can then go.
+
+    Spark deletes them once the driver's JVM has collected their plan, which rarely happens by itself in so short a time.
+    """
+    table = write_once(df, "near-duplicates")
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How many rows have a shingle in each of ``CELLS`` cells."""
+
+    def count(batches):
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in text_batches(texts):
+                total += np.bincount((shingle_sets(texts[part])[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    # Every task sends one row of fixed size; they are merged in a tree.
+    parts = docs.select(F.col("text").cast("string")).mapInPandas(count, "total binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
+    return np.minimum(parts.treeReduce(lambda a, b: a + b), (1 << 32) - 1).astype(np.uint32)
+
+
+def rare_shingles(texts: list[str | None], counts: np.ndarray, threshold: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The number of shingles of each text, and its rarest ones in an order that is the same for all texts.
+
+    They are as many as a text can lack and still be similar to another, and one more, so two similar texts share one.
+    """
+    text, shingle, _ = shingle_sets(texts)
+    order = np.lexsort((shingle, text.astype(np.uint64) << np.uint64(32) | counts[shingle % np.uint64(CELLS)]))
+    sizes = np.bincount(text, minlength=len(texts))
+    starts = np.cumsum(sizes) - sizes
+    ends = starts + np.minimum(sizes, np.floor((1 - threshold) * sizes + 1e-6).astype(np.int64) + 1)
+    shingle = shingle[order].view(np.int64)
+    return sizes, [shingle[a:b] for a, b in zip(starts, ends)]
+
+
+def sketch_documents(docs: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id``, ``text_key`` (the MD5 digest of the text), ``bands``, ``size`` and ``rare`` (see :func:`rare_shingles`) of every row."""
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     def work(batches):
         for batch in batches:
             texts = batch["text"].tolist()
             for part in text_batches(texts):
-                found = band_keys(sketch(texts[part]))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].astype("Int64"),
-                                    "text_key": batch["text_key"].iloc[part], "bands": list(found)})
+                sizes, rare = rare_shingles(texts[part], shared.value, threshold)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].astype("Int64").array, "text_key": batch["text_key"].iloc[part].array,
+                                    "bands": list(band_keys(sketch(texts[part]))), "size": sizes, "rare": rare})
 
     return keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInPandas(
-        work, "doc_id long, text_key binary, bands array<long>")
+        work, "doc_id long, text_key binary, bands array<long>, size long, rare array<long>")
 
 
 def candidates(members: DataFrame) -> DataFrame:
@@ -78,14 +121,15 @@ def candidates(members: DataFrame) -> DataFrame:
     weights = shared.groupBy("text_key").agg(F.sum("n").alias("weight"))
     leaders = shared.join(weights, "text_key").groupBy("bucket").agg(
         F.max(F.struct("weight", "text_key"))["text_key"].alias("leader"))
-    return shared.join(leaders, "bucket").select("bucket", "text_key", "leader").where("text_key <> leader")
+    return shared.join(leaders, "bucket").where("text_key <> leader").select("text_key", "leader").distinct()
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text_key`` and its shingle set (packed 64-bit hashes) for the texts named in ``wanted``."""
-    # Copies are combined where they are read, so a text that many rows share is sent once from each task.
-    texts = keyed(docs.select(F.col("text").cast("string"))).groupBy("text_key").agg(F.min("text").alias("text")).join(
-        wanted, "text_key", "left_semi")
+    # Other texts are dropped before the shuffle if the wanted keys are few enough to be broadcast.  Copies are
+    # combined where they are read, so a text that many rows share is sent once from each task.
+    texts = keyed(docs.select(F.col("text").cast("string"))).join(stored(wanted), "text_key", "left_semi").groupBy("text_key").agg(
+        F.min("text").alias("text"))
 
     def work(batches):
         for batch in batches:
@@ -111,37 +155,49 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def similar(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """``a``, ``b``: those of the pairs ``text_key``, ``leader`` that are similar."""
+    sets = stored(shingles_of(docs, pairs.select("text_key").union(pairs.select("leader")).distinct()))
+    return stored(
+        pairs.join(sets, "text_key").withColumnRenamed("shingles", "own")
+        .join(sets.select(F.col("text_key").alias("leader"), "shingles"), "leader")
+        .where(jaccard("own", "shingles") >= threshold).select(F.col("text_key").alias("a"), F.col("leader").alias("b")))
+
+
+def unjoined_candidates(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``text_key``, ``leader`` of texts with different roots that can be similar.
+
+    Similar texts of ``s`` and ``l`` shingles share ``threshold / (1 + threshold) * (s + l)``.  From the rarest
+    shingle they share on, both must have so many left.  In the shorter text it therefore comes so early that a
+    passage shared by texts under the threshold is no key.  Texts of the root that is most frequent at a shingle
+    are only paired with others, so a group of copies isn't paired with itself.
+    """
+    share = threshold / (1 + threshold)
+    rooted = stored(nodes.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        "text_key", F.xxhash64(F.coalesce("root", "text_key")).alias("root"), "size", "rare"))
+    # Most shingles occur under one root only, so the first pass over them carries no more than that.
+    mixed = stored(rooted.select("root", F.explode("rare").alias("shingle")).groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle"))
+    hits = stored(rooted.select("text_key", F.posexplode("rare").alias("place", "shingle")).join(mixed, "shingle", "left_semi"))
+    hits = stored(hits.join(rooted.drop("rare"), "text_key").withColumn("left", F.col("size") - F.col("place")).drop("place"))
+    main = hits.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    hits = stored(hits.join(main, "shingle").withColumn("other", F.col("root") != F.col("main")).drop("main"))
+    short = hits.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).alias("s")
+    long = hits.withColumn("meets", F.explode(F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))).alias("l")
+    return short.join(long, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.other") == F.col("l.meets")) & (F.col("s.root") != F.col("l.root"))
+                      & (F.struct("s.size", "s.text_key") < F.struct("l.size", "l.text_key"))
+                      & (F.least("s.left", "l.left") >= share * (F.col("s.size") + F.col("l.size")) - 1e-6)) \
+        .select("s.text_key", F.col("l.text_key").alias("leader")).distinct()
+
+
 def verified_links(docs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """``a``, ``b``: different texts found similar.
+    """``a``, ``b``: links of different texts found similar, which join all texts that a chain of similar ones joins.
 
-    Texts unlike the leader of their bucket meet again without it, together with those of its copies that
-    can still be similar to one of them: by the triangle inequality of Jaccard distances, a copy much
-    nearer to the leader than any unlike text cannot.  Buckets are split by one more band each time, and
-    this goes on until no bucket has an unlike text.
+    Groups of copies are first joined through the leaders of their buckets.  Then every pair that can still join two groups is verified.
     """
-    members = nodes.select("text_key", "bands", F.explode("bands").alias("bucket"))
-    links, sets, turn = None, None, 0
-    while True:
-        pairs = write_once(candidates(members.select("text_key", "bucket")), "near-duplicates")
-        unique = pairs.select("text_key", "leader").distinct()
-        if sets is None:  # Later rounds only hold texts of the first.
-            sets = write_once(shingles_of(docs, pairs.select("text_key").union(pairs.select("leader")).distinct()), "near-duplicates")
-        scored = write_once(
-            unique.join(sets, "text_key").withColumnRenamed("shingles", "own")
-            .join(sets.select(F.col("text_key").alias("leader"), "shingles"), "leader")
-            .select("text_key", "leader", jaccard("own", "shingles").alias("similarity")), "near-duplicates")
-        found = scored.where(F.col("similarity") >= threshold).select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.union(found)
-        if scored.where(F.col("similarity") < threshold).isEmpty():
-            return links
-        judged = pairs.join(scored, ["text_key", "leader"])
-        nearest = judged.where(F.col("similarity") < threshold).groupBy("bucket").agg(F.max("similarity").alias("nearest"))
-        rest = judged.join(nearest, "bucket").where(
-            (F.col("similarity") < threshold) | (F.col("similarity") <= F.col("nearest") + (1 - threshold)))
-        split = F.element_at("bands", F.pmod(F.hash("bucket"), F.lit(BANDS)) + 1)
-        members = rest.select("text_key", "bucket").join(nodes.select("text_key", "bands"), "text_key").select(
-            "text_key", "bands", F.xxhash64("bucket", split, F.lit(turn)).alias("bucket"))
-        turn += 1
+    near = similar(docs, stored(candidates(nodes.select("text_key", F.explode("bands").alias("bucket")))), threshold)
+    rest = stored(unjoined_candidates(nodes, components(near), threshold))
+    return near.union(similar(docs, rest, threshold))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -168,12 +224,11 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     and ``kept``, true for all rows of the one text and doc_id that stands for the class.
 
     A class holds equal texts and those joined by links of at least ``threshold`` Jaccard similarity
-    of five-word shingles.  Every link is verified, but a text whose only link is near the threshold
-    can be missed, as candidates come from sketches.  Null and empty texts are equal texts.  Reads ``doc_id`` and ``text`` only.
+    of five-word shingles; every such link counts.  Null and empty texts are equal texts.  Reads ``doc_id`` and ``text`` only.
     """
-    rows = write_once(sketch_documents(docs), "near-duplicates")
-    nodes = write_once(rows.groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "near-duplicates")
+    rows = stored(sketch_documents(docs, threshold))
+    nodes = stored(rows.groupBy("text_key").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("bands", "size", "rare"))))
     roots = components(verified_links(docs, nodes, threshold))
     joined = nodes.select("text_key", "doc_id").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left") \
         .withColumn("root", F.coalesce("root", "text_key"))
@@ -186,8 +241,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class of :func:`duplicate_classes`, all columns as they were."""
-    kept = write_once(duplicate_classes(docs, threshold).where("kept").groupBy("doc_id", "text_key").agg(
-        F.count(F.lit(1)).alias("_rows")).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"), "near-duplicates")
+    kept = stored(duplicate_classes(docs, threshold).where("kept").groupBy("doc_id", "text_key").agg(
+        F.count(F.lit(1)).alias("_rows")).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"))
     keyed_docs = keyed(docs, "_text_key")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     once = keyed_docs.join(kept.where("_rows = 1"), same, "left_semi")
