@@ -184,12 +184,12 @@ def is_furniture(label: str, inside_article: bool) -> bool:
     return not inside_article and (tag == "header" or not PAGE_WORDS.isdisjoint(words))
 
 
-def content_paths(template: list) -> list[str]:
-    """Paths of the template's slots that hold article text.
+def content_paths(template: list) -> list[list[str]]:
+    """Paths of the template's slots that can hold article text, by layout: those in article elements,
+    those in main ones, those in the smallest element that holds most of the rest, and all of the rest.
 
     Left out are furniture, slots that are mostly links, and text that is the same on all of
-    ``MIN_PAGES`` pages or more, unless all is.  If there are article elements, or else main ones, the text must be in one;
-    without them it must be in the smallest element that holds most of the rest.
+    ``MIN_PAGES`` pages or more, unless all is.
     """
     slots = []
 
@@ -202,25 +202,42 @@ def content_paths(template: list) -> list[str]:
                 walk(child, f"{path}>{child[LABEL]}", (*above, tag), article or tag in ("article", "main"))
 
     walk(template, "", (), False)
-    for tag in ("article", "main"):
-        if any(tag in above for _, above, _, _ in slots):
-            slots = [s for s in slots if tag in s[1]]
-            break
-    else:
-        prefix, total = "", sum(s[3] for s in slots)
-        while True:
-            mass: dict[str, int] = {}
-            for path, _, _, chars in slots:
-                if path.startswith(f"{prefix}>"):
-                    step = prefix + ">" + path[len(prefix) + 1:].partition(">")[0]
-                    mass[step] = mass.get(step, 0) + chars
-            best = max(mass, key=mass.get, default=None)
-            if best is None or mass[best] < 0.7 * total or re.search(r">(p|li|h\d|td)(\.[^>]*)?$", best):
-                break
-            prefix = best
-        slots = [s for s in slots if s[0] == prefix or s[0].startswith(f"{prefix}>")]
-    changing = [s for s in slots if s[2]]
-    return sorted({path for path, *_ in changing or slots})
+
+    def varied(some: list) -> list[str]:
+        return sorted({s[0] for s in [s for s in some if s[2]] or some})
+
+    inside = [[s for s in slots if tag in s[1]] for tag in ("article", "main")]
+    rest = [s for s in slots if "article" not in s[1] and "main" not in s[1]]
+    if any(inside):  # Then text that never changes is no article of a page without these elements.
+        rest = [s for s in rest if s[2]]
+    prefix = densest([(s[0], s[3]) for s in rest])
+    return [*map(varied, inside), varied([s for s in rest if f"{s[0]}>".startswith(f"{prefix}>")]), varied(rest)]
+
+
+def densest(slots: list[tuple[str, int]]) -> str:
+    """Path of the smallest element that holds most of the text, from paths and their characters."""
+    prefix, total = "", sum(chars for _, chars in slots)
+    while True:
+        mass: dict[str, int] = {}
+        for path, chars in slots:
+            if path.startswith(f"{prefix}>"):
+                step = prefix + ">" + path[len(prefix) + 1:].partition(">")[0]
+                mass[step] = mass.get(step, 0) + chars
+        best = max(mass, key=mass.get, default=None)
+        if best is None or mass[best] < 0.7 * total or re.search(r">(p|li|h\d|td)(\.[^>]*)?$", best):
+            return prefix
+        prefix = best
+
+
+def article_text(page: str | None, layouts: list) -> str:
+    """The blocks of a page in the slots of the first layout that it has."""
+    blocks = parse(page)[1]
+    for k, paths in enumerate(layouts):
+        wanted = set(paths)
+        if found := [(path, block) for path, block in blocks if path in wanted]:
+            prefix = densest([(path, len(block)) for path, block in found]) if k == len(layouts) - 1 else ""
+            return "\n".join(block for path, block in found if f"{path}>".startswith(f"{prefix}>"))
+    return ""
 
 
 def _merged(texts) -> str:
@@ -232,7 +249,7 @@ def _merged(texts) -> str:
 
 
 def infer_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``paths``, the article slots of its template, from rows of ``host`` and ``html``.
+    """``host`` and ``paths``, the article slots of its template by layout, from rows of ``host`` and ``html``.
 
     Every task aligns its own pages into one template per host, so a host with a third of all pages
     sends no more than a small one.  Templates are then aligned in groups and at last per host.
@@ -259,7 +276,7 @@ def infer_templates(pages: DataFrame) -> DataFrame:
     learned = pages.select("host", "html").mapInPandas(learn, "host string, template string")
     grouped = learned.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(32)).alias("part")).applyInPandas(
         lambda rows: join(rows), "host string, template string")
-    return grouped.groupBy("host").applyInPandas(lambda rows: finish(rows), "host string, paths array<string>")
+    return grouped.groupBy("host").applyInPandas(lambda rows: finish(rows), "host string, paths array<array<string>>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -273,10 +290,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def article(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        out = []
-        for page, wanted in zip(texts, paths):
-            wanted = set(wanted)
-            out.append("\n".join(block for path, block in parse(page)[1] if path in wanted))
-        return pd.Series(out, dtype=object)
+        return pd.Series([article_text(page, layouts) for page, layouts in zip(texts, paths)], dtype=object)
 
     return rows.join(infer_templates(rows), "host").select("page_id", "url", article("html", "paths").alias("text"))
