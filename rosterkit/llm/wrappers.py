@@ -40,15 +40,15 @@ skip social sponsor sponsored subscribe toolbar widget""".split())
 PAGE_WORDS = {"header", "masthead", "banner"}
 
 # An element: label, flags, text (a digest while it is the same on all pages), characters of text, those
-# in links, pages seen, and elements inside.
+# in links, digests of different pages that have it (``MIN_PAGES`` at most), and elements inside.
 LABEL, REPEATED, OPTIONAL, TEXT, CHARS, LINKED, PAGES, CHILDREN = range(8)
 CHANGES = "*"
 # Text that stays the same counts as part of the template from this many pages on.
 MIN_PAGES = 5
 
 
-def element(label: str) -> list:
-    return [label, False, False, None, 0, 0, 1, []]
+def element(label: str, page: str) -> list:
+    return [label, False, False, None, 0, 0, [page], []]
 
 
 def digest(text: str) -> str:
@@ -65,7 +65,8 @@ def merge(one: list, other: list, same_page: bool = False) -> None:
             one[TEXT] = other[TEXT]
         else:
             one[TEXT] = digest(one[TEXT] + other[TEXT]) if same_page else CHANGES
-    one[PAGES] += 0 if same_page else other[PAGES]
+    if not same_page and len(one[PAGES]) < MIN_PAGES:
+        one[PAGES] = sorted({*one[PAGES], *other[PAGES]})[:MIN_PAGES]
     one[CHARS] += other[CHARS]
     one[LINKED] += other[LINKED]
     one[CHILDREN] = align(one[CHILDREN], other[CHILDREN], same_page)
@@ -116,7 +117,8 @@ def parse(page: str | None) -> tuple[list, list[tuple[str, str]]]:
     References are decoded and white space becomes single spaces.  Elements that are never closed end
     with their parent; those nested deeper than ``MAX_DEPTH`` count as part of it.
     """
-    root = element("")
+    name = digest(page or "")
+    root = element("", name)
     stack, paths, blocks = [root], [""], []
     text: list[str] = []
     linked = 0
@@ -168,7 +170,7 @@ def parse(page: str | None) -> tuple[list, list[tuple[str, str]]]:
                     close()
             if len(stack) < MAX_DEPTH:
                 label = label_of(tag, found[4])
-                stack.append(element(label))
+                stack.append(element(label, name))
                 paths.append(f"{paths[-1]}>{label}")
     text.append(page[at:])
     end_block()
@@ -188,14 +190,14 @@ def content_paths(template: list) -> list[list[str]]:
     """Paths of the template's slots that can hold article text, by layout: those in article elements,
     those in main ones, those in the smallest element that holds most of the rest, and all of the rest.
 
-    Left out are furniture, slots that are mostly links, and text that is the same on all of
-    ``MIN_PAGES`` pages or more, unless all is.
+    Left out is furniture.  Outside article and main elements, so are slots that are mostly links, and text
+    that is the same on all of ``MIN_PAGES`` different pages or more, unless all is.
     """
     slots = []
 
     def walk(node: list, path: str, above: tuple, article: bool) -> None:
-        if node[TEXT] is not None and 2 * node[LINKED] <= node[CHARS]:
-            slots.append((path, above, node[TEXT] == CHANGES or node[PAGES] < MIN_PAGES, node[CHARS]))
+        if node[TEXT] is not None and (article or 2 * node[LINKED] <= node[CHARS]):
+            slots.append((path, above, article or node[TEXT] == CHANGES or len(node[PAGES]) < MIN_PAGES, node[CHARS]))
         for child in node[CHILDREN]:
             tag = child[LABEL].partition(".")[0]
             if not is_furniture(child[LABEL], article):
