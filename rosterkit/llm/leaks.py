@@ -31,7 +31,7 @@ class LeakRules:
     min_cosine: least similarity there for a passage to be checked.
     copied: an item leaks if this share of its words is in the document in order.
     paraphrased: so much is enough if the document also has the item's answer.
-    block: items searched for together; each block takes three passes over the documents.
+    block: items, or passages of long ones, searched for together; each block takes three passes over the documents.
     """
 
     common_share: float = 0.02
@@ -45,7 +45,7 @@ class LeakRules:
 
 @dataclass
 class Space:
-    """Terms of a block of items with their weights, latent vectors, and the items in that space."""
+    """Terms of a block of items with their weights, latent vectors, and the items' passages in that space."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -59,6 +59,11 @@ def answer_of(text: str) -> str:
     return [part for part in re.split(r"(?<=[.!?])\s+", text.strip()) if part][-1:][0] if text.strip() else ""
 
 
+def passages_of(n_words: int) -> int:
+    """Into how many parts an item is split for the search; up to two windows are near enough to each window of a copy."""
+    return 1 if n_words <= 2 * WINDOW else -(-n_words // WINDOW)
+
+
 def common_words(one: np.ndarray, other: np.ndarray) -> int:
     """Length of the longest common subsequence, by one big-integer step per word."""
     places: dict[int, int] = {}
@@ -204,8 +209,12 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
     terms = np.unique(words)
     frequency, rows = independent_frequency(docs, terms)
     weights = np.where(frequency <= rules.common_share * rows + rules.common_documents, np.log((rows + 1) / (frequency + 0.5)), 0.0)
-    matrix = np.zeros((len(items), len(terms)))
-    np.add.at(matrix, (np.repeat(np.arange(len(items)), counts), np.searchsorted(terms, words)), 1)
+    parts = np.array([passages_of(n) for n in counts])
+    owner = np.repeat(np.arange(len(items)), parts)
+    item = np.repeat(np.arange(len(items)), counts)
+    place = np.arange(len(words)) - (np.cumsum(counts) - counts)[item]
+    matrix = np.zeros((len(owner), len(terms)))
+    np.add.at(matrix, ((np.cumsum(parts) - parts)[item] + place * parts[item] // counts[item], np.searchsorted(terms, words)), 1)
     matrix *= weights
     mass = matrix.sum(axis=1)
     space = Space(terms, weights, least_mass=0.25 * float(mass[mass > 0].min(initial=np.inf)))
@@ -217,10 +226,10 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
     wanted = np.split(words, np.cumsum(counts)[:-1])
     answers = [word_hashes([answer])[0] for answer in items["answer"]]
     ids = items["item_id"].tolist()
-    shared = docs.sparkSession.sparkContext.broadcast((space, wanted, answers, ids))
+    shared = docs.sparkSession.sparkContext.broadcast((space, owner, wanted, answers, ids))
 
     def check(batch: pd.DataFrame, texts: list[str | None]) -> Iterator[pd.DataFrame]:
-        space, wanted, answers, ids = shared.value
+        space, owner, wanted, answers, ids = shared.value
         words, counts, text, window, term, first = passages(texts, space)
         starts, found = np.cumsum(counts) - counts, {}
         for at in range(0, len(first), 20_000):
@@ -228,7 +237,8 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
             end = first[at + 20_000] if at + 20_000 < len(first) else len(term)
             vector = np.add.reduceat(space.latent[term[begin[0]:end]], begin - begin[0])
             vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
-            for row, item in zip(*np.nonzero(vector @ space.items.T >= rules.min_cosine)):
+            rows, near = np.nonzero(vector @ space.items.T >= rules.min_cosine)
+            for row, item in dict.fromkeys(zip(rows.tolist(), owner[near].tolist())):
                 doc, place = int(text[at + row]), int(window[at + row]) * STRIDE
                 size = len(wanted[item])
                 low, high = max(0, place - size), min(int(counts[doc]), place + WINDOW + size)
@@ -262,6 +272,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         r"text rlike '[^\\x00-\\x20]'")
     found = docs.sparkSession.createDataFrame([], "doc_id long, text_key binary, item_id long, share double, answered boolean")
     block: list[tuple] = []
+    size = 0
 
     def search() -> DataFrame:
         rows = pd.DataFrame(block, columns=["item_id", "text", "answer"])
@@ -272,8 +283,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         return found
     for row in items.toLocalIterator():
         block.append(tuple(row))
-        if len(block) == rules.block:
-            found, block = found.union(search()), []
+        size += passages_of(len(row["text"].split()))
+        if size >= rules.block:
+            found, block, size = found.union(search()), [], 0
     return found.union(search()) if block else found
 
 
