@@ -14,7 +14,7 @@ KINDS = {"assign": (ASSIGN, 1, 6), "access": ("AKIA[A-Z0-9]{16,}", 0, 20), "hex"
 # Tokens worth testing, and the encodings they can have: pattern and number of symbols, the first
 # that fits.  Plain numbers and plain words encode nothing; what fits none is taken as base 64.
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
-ENCODINGS = [("[0-9_/+-]+", 0), ("[A-Za-z_/+-]+", 0), ("[0-9a-f]+|[0-9A-F]+", 16), ("[A-Z2-7]+", 32),
+ENCODINGS = [("[0-9_/+-]+", 0), ("[a-z_/+-]+|[A-Z_/+-]+", 0), ("(?:[A-Z]?+[a-z]{2,}+|[_/+-]++)++", 0), ("[0-9a-f]+|[0-9A-F]+", 16), ("[A-Z2-7]+", 32),
              ("[a-z0-9]+|[A-Z0-9]+", 36)]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 LENGTH_CLASSES = [20, 32, 48, 96]
@@ -67,7 +67,7 @@ def randomness(token: Column, symbols: Column) -> Column:
 
     Three tests are combined.  Chi-squared against a uniform alphabet: structured text repeats its
     symbols at least twice as often as a random source.  Runs of digits and non-digits: it has half
-    as many.  Serial correlation of neighbours: it reaches one half, as in ``abcdef012345``.
+    as many; tokens without digits skip this test.  Serial correlation of neighbours: it reaches one half, as in ``abcdef012345``.
     """
     n = F.length(token).cast("double")
     tally = F.transform(F.split(F.lit(ALPHABET), ""), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
@@ -88,7 +88,7 @@ def randomness(token: Column, symbols: Column) -> Column:
         (s["both"] + s["last"] * (x - centre)).alias("both"), (s["own"] + (x - centre) * (x - centre)).alias("own"),
         (x - centre).alias("last")))
     z_serial = (0.5 - F.coalesce(F.try_divide(sums["both"], sums["own"]), F.lit(1.0))) * F.sqrt(n)
-    return (z_chi + z_runs + z_serial) / math.sqrt(3)
+    return F.when(digits > 0, (z_chi + z_runs + z_serial) / math.sqrt(3)).otherwise((z_chi + z_serial) / math.sqrt(2))
 
 
 def length_class(token: Column) -> Column:
