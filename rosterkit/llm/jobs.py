@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.llm.common import read_table
+from rosterkit.llm.language_model import score_documents
 from rosterkit.llm.leaks import find_leaks
 from rosterkit.llm.near_duplicates import duplicate_classes
 from rosterkit.llm.packing import pack_pieces, token_pieces
+from rosterkit.llm.phrases import find_phrases
 from rosterkit.llm.quality import judge_documents
 from rosterkit.llm.secrets import KINDS, join_spans, scan_secrets
 from rosterkit.llm.sharding import shard_by_bytes
 from rosterkit.llm.urls import filter_urls
 from rosterkit.llm.warc import read_archive, write_archive
+from rosterkit.llm.whitening import whiten
 from rosterkit.llm.wrappers import extract_text
 from rosterkit.sources.workspace import run_dir
 
@@ -85,3 +88,19 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document and benchmark item whose text it holds."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_key")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word frequency and context tree scores; a seventh of the ids is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return find_phrases(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 leading principal directions, scaled to unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"))
