@@ -2,7 +2,7 @@
 
 These are the entry points a data team schedules.  Each one reads the whole tables of the
 folder with declared schemas and composes the operators of :mod:`rosterkit.operators`;
-planning jobs use the default :class:`rosterkit.config.PlanParams`.
+planning jobs take :class:`rosterkit.config.PlanParams`, such as another cutoff or date.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterkit.config import DEFAULT
+from rosterkit.config import DEFAULT, PlanParams
 from rosterkit.operators import edits, households as hh, history as hist, messages as msg, pairs, profile, report
 from rosterkit.operators import schedule as sch
 from rosterkit.plans.planning import Planner, write_plan
@@ -25,8 +25,8 @@ from rosterkit.streaming import streams
 STAGED_TABLES = ["households", "members", "schedule", "history", "weekdays", "categories"]
 
 
-def _planner(spark: SparkSession, base_dir: str, reuse: bool = False) -> Planner:
-    return Planner(load(spark, base_dir), DEFAULT, reuse)
+def _planner(spark: SparkSession, base_dir: str, reuse: bool = False, params: PlanParams = DEFAULT) -> Planner:
+    return Planner(load(spark, base_dir), params, reuse)
 
 
 # --- schedule ----------------------------------------------------------------------------------
@@ -176,17 +176,17 @@ def fiscal_year_duty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- profiles and pairs ------------------------------------------------------------------------------------
 
-def household_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def household_profile(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Planning profile per active household: category counts, past duties, membership years."""
-    return _planner(spark, base_dir).profile.select(
+    return _planner(spark, base_dir, params=params).profile.select(
         "team_id", "parent_id", "parent_name", "staff", "joined_date", *FLAG_COLUMNS, "all_cat_only",
         "prior_count", "tenure_years",
     )
 
 
-def roster_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+def roster_candidates(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Profiled households whose past duty count is at most the cutoff."""
-    return profile.roster_candidates(_planner(spark, base_dir).profile, DEFAULT.cutoff)
+    return profile.roster_candidates(_planner(spark, base_dir, params=params).profile, params.cutoff)
 
 
 def prior_load_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,9 +221,9 @@ def weekday_match_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.weekday_match_pairs(p.events, p.candidates)
 
 
-def eligible_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+def eligible_pairs(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Pairs a household may serve: a shared category and an accepted day type."""
-    return _planner(spark, base_dir).eligible
+    return _planner(spark, base_dir, params=params).eligible
 
 
 def all_category_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,53 +232,53 @@ def all_category_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.all_category_pairs(p.eligible, p.event_cats, p.candidates)
 
 
-def thin_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def thin_events(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Duty events with fewer than two eligible households, which make a plan infeasible."""
-    p = _planner(spark, base_dir)
-    return pairs.thin_events(p.event_ids, p.eligible, DEFAULT.seats)
+    p = _planner(spark, base_dir, params=params)
+    return pairs.thin_events(p.event_ids, p.eligible, params.seats)
 
 
-def team_plan_size(spark: SparkSession, base_dir: str) -> DataFrame:
+def team_plan_size(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Per team: events, candidates, eligible pairs, and seats needed against seats available."""
-    p = _planner(spark, base_dir)
-    return pairs.team_plan_size(p.event_ids, p.candidates, p.eligible, DEFAULT.seats, DEFAULT.period_cap)
+    p = _planner(spark, base_dir, params=params)
+    return pairs.team_plan_size(p.event_ids, p.candidates, p.eligible, params.seats, params.period_cap)
 
 
 # --- validation, assignment and reports -------------------------------------------------------------------------
 
-def team_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+def team_validation(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Failed input checks per team; failing teams are quarantined and not planned."""
-    return _planner(spark, base_dir).validation
+    return _planner(spark, base_dir, params=params).validation
 
 
-def roster_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def roster_status(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Planning outcome per team (Invalid, Empty, Optimal, Infeasible) and the least highest load."""
-    return _planner(spark, base_dir, reuse=True).status
+    return _planner(spark, base_dir, True, params).status
 
 
-def assign_duties(spark: SparkSession, base_dir: str) -> DataFrame:
+def assign_duties(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """An optimal assignment: two eligible households per duty event of every planned team."""
-    return _planner(spark, base_dir, reuse=True).assigned
+    return _planner(spark, base_dir, True, params).assigned
 
 
-def pivot_seats(spark: SparkSession, base_dir: str) -> DataFrame:
+def pivot_seats(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Each assigned event's two households as duty1 (lower id) and duty2 names."""
-    return _planner(spark, base_dir, reuse=True).seats
+    return _planner(spark, base_dir, True, params).seats
 
 
-def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_totals(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Duties assigned now and the cumulative total of every candidate of planned teams."""
-    return _planner(spark, base_dir, reuse=True).totals
+    return _planner(spark, base_dir, True, params).totals
 
 
-def load_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_extremes(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Highest and lowest cumulative load among each planned team's candidates."""
-    return report.load_extremes(_planner(spark, base_dir, reuse=True).totals)
+    return report.load_extremes(_planner(spark, base_dir, True, params).totals)
 
 
-def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_report(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Counts before and after the period for every profiled household of planned teams."""
-    return _planner(spark, base_dir, reuse=True).load_report
+    return _planner(spark, base_dir, True, params).load_report
 
 
 # --- hand-edited rosters -------------------------------------------------------------------------------------
@@ -324,10 +324,10 @@ def audit_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- jobs that write ------------------------------------------------------------------------------------------
 
-def plan_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+def plan_roster(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """The whole planning job; writes status, quarantine, roster and load report tables and
     returns the roster table as written."""
-    paths = write_plan(_planner(spark, base_dir, reuse=True), run_dir(spark, "plan_roster"))
+    paths = write_plan(_planner(spark, base_dir, True, params), run_dir(spark, "plan_roster"))
     return spark.read.schema(ROSTER).parquet(paths["roster"])
 
 
@@ -482,12 +482,12 @@ def roster_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.roster_changes(ids, p.seats, edited)
 
 
-def over_cutoff_households(spark: SparkSession, base_dir: str) -> DataFrame:
+def over_cutoff_households(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Profiled households left out of planning because their past count exceeds the cutoff."""
-    return profile.over_cutoff_households(_planner(spark, base_dir).profile, DEFAULT.cutoff)
+    return profile.over_cutoff_households(_planner(spark, base_dir, params=params).profile, params.cutoff)
 
 
-def idle_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+def idle_candidates(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Candidates eligible for no duty event of their team."""
-    p = _planner(spark, base_dir)
+    p = _planner(spark, base_dir, params=params)
     return pairs.idle_candidates(p.candidates, p.event_ids, p.eligible)

@@ -35,14 +35,13 @@ REVISED = """💟 日にち
 🏫 South Hall
 お当番:役員➕️Elm
 ➖➖➖➖
-💟 2月12日(月/祝)
-🕐 13:00~18:30
-🚹 全カテゴリー
-🚺 全カテゴリー
+💟 2月23日(金/祝)
+🕗 8:00~12:30
+🚹 3年生以下
+🚺 トップ
 🏫 North Hall
-お当番:役員➕️
-13:00〜15:30Fir
-15:30〜18:30Hazel"""
+お当番:役員➕️Fir
+受付の方:Hazel"""
 
 # Made-up odd blocks: a slash date without weekday, a 🏢 venue, a duty line without colon,
 # a duty line wrapped in warnings, an added slot inheriting its date, and a tournament.
@@ -87,7 +86,7 @@ def test_worked_duty_message(spark, holidays):
     assert got == [
         (7, 2024, 2, 3, "土", "10:00~12:30", "アンダーミドル", "-", "North Hall", "Ash", "Cedar", ""),
         (7, 2024, 2, 3, "土", "16:00~18:00", "トップ", "2~4年生", "South Hall", "役員", "Elm", "練習試合"),
-        (7, 2024, 2, 12, "祝", "13:00~18:30", "全カテゴリー", "全カテゴリー", "North Hall", "Fir", "Hazel", ""),
+        (7, 2024, 2, 23, "祝", "8:00~12:30", "3年生以下", "トップ", "North Hall", "Fir", "Hazel", ""),
     ]
 
 
@@ -95,7 +94,7 @@ def test_worked_plan_message_splits_long_slot(spark, holidays):
     m = frame(spark, [(1, 7, "plan", 2024, dt.datetime(2024, 1, 30), REVISED)])
     rows = msg.extract_schedule(m, holidays).orderBy("event_id").collect()
     assert [(r.event_id, r.day, r.time_range) for r in rows] == [
-        (1, 3, "10:00~12:30"), (2, 3, "16:00~18:00"), (3, 12, "13:00~15:30"), (4, 12, "15:30~18:30")]
+        (1, 3, "10:00~12:30"), (2, 3, "16:00~18:00"), (3, 23, "8:00~10:00"), (4, 23, "10:00~12:30")]
     assert (rows[0].m_und, rows[0].m_mid, rows[0].m_top) == (1, 1, 0)
     assert (rows[1].f_2, rows[1].f_3, rows[1].f_4, rows[1].f_5) == (1, 1, 1, 0)
     assert all(r.need_duty == 1 for r in rows)
@@ -138,6 +137,32 @@ def test_an_addition_keeps_earlier_slots_and_notices_are_no_names(spark, holiday
     assert got == [(3, "16:00~18:00", "役員", "Pine"), (3, "9:00~11:00", "Fir", "Oak"), (4, "10:00~12:00", "Ash", "Yew")]
 
 
+# Made-up: 4 February is revised between two slots of 3 February; a long label stands before a wrapped name.
+OTHER_DATE = """➖➖➖
+💟 2月3日
+🕘 9:00~11:00
+お当番:Fir、Oak
+➖➖➖
+💟 2月4日
+🕘 9:00~11:00
+お当番:Ash、Elm
+⚠️変更後⚠️
+💟 2月4日
+🕙 10:00~12:00
+お当番:Ash
+低学年チームの担当者:Yew
+➖➖➖
+💟 2月3日
+🕓 16:00~18:00
+お当番:Pine、Teak"""
+
+
+def test_a_revision_leaves_other_dates_alone_and_names_lose_any_label(spark, holidays):
+    m = frame(spark, [(1, 7, "duty", 2024, dt.datetime(2024, 1, 30), OTHER_DATE)])
+    got = sorted((r.day, r.time_range, r.duty1, r.duty2) for r in msg.extract_history(m, holidays).collect())
+    assert got == [(3, "16:00~18:00", "Pine", "Teak"), (3, "9:00~11:00", "Fir", "Oak"), (4, "10:00~12:00", "Ash", "Yew")]
+
+
 def test_repeated_paste_is_found(spark):
     m = frame(spark, [(5, 9, "duty", 2024, dt.datetime(2024, 2, 29), ODD),
                       (6, 9, "duty", 2024, dt.datetime(2024, 2, 28), ODD),
@@ -149,7 +174,7 @@ def test_lines_blocks_and_dates(spark):
     m = frame(spark, [(1, 7, "duty", 2024, dt.datetime(2024, 1, 30), REVISED)])
     blocks = msg.segment_slots(msg.message_lines(m))
     dates = {r.block_no: (r.month, r.day) for r in msg.slot_dates(blocks, m).collect()}
-    assert dates == {0: (None, None), 1: (2, 3), 2: (2, 3), 3: (2, 3), 4: (2, 3), 5: (2, 12)}
+    assert dates == {0: (None, None), 1: (2, 3), 2: (2, 3), 3: (2, 3), 4: (2, 3), 5: (2, 23)}
     lines = {r.line_no: r.line for r in msg.message_lines(m).collect()}
     assert lines[11] == "🕙 10:00~12:30"
     notes = {r.block_no: r.note for r in msg.slot_notes(blocks).collect()}

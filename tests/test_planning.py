@@ -130,6 +130,7 @@ def test_a_later_plan_sees_replaced_history(spark, tmp_path):
     history = spark.read.parquet(str(folder / "history.parquet"))
     history.limit(0).write.parquet(str(tmp_path / "empty"))
     part = next((tmp_path / "empty").glob("part-*.parquet"))
+    (folder / "history.parquet").unlink()  # the copy is as read-only as its source
     shutil.copy(part, folder / "history.parquet")
     spark.catalog.refreshByPath(str(folder / "history.parquet"))
     assert sorted(before) != sorted(jobs.load_totals(spark, str(folder)).collect())
