@@ -7,19 +7,27 @@ planning jobs take :class:`rosterkit.config.PlanParams`, such as another cutoff
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterkit.config import DEFAULT, PlanParams
-from rosterkit.operators import edits, households as hh, history as hist, messages as msg, pairs, profile, report
+from rosterkit.functions.days import day_mask
+from rosterkit.operators import assign, closing, edits, households as hh, history as hist, messages as msg, pairs, profile, report
 from rosterkit.operators import schedule as sch
-from rosterkit.plans.planning import Planner, write_plan
-from rosterkit.sources import sinks
-from rosterkit.sources.schemas import EDITED_ROSTER, FLAG_COLUMNS, ROSTER
+from rosterkit.operators.common import without_teams
+from rosterkit.plans import replay
+from rosterkit.plans.planning import Planner, require_valid, write_plan
+from rosterkit.sources import files, sinks
+from rosterkit.sources.schemas import EDITED_ROSTER, FLAG_COLUMNS, HISTORY, ROSTER
 from rosterkit.sources.tables import load
-from rosterkit.sources.workspace import keyed_dir, run_dir
+from rosterkit.sources.workspace import keyed_dir, run_dir, write_once
 from rosterkit.streaming import streams
+from rosterkit.streaming.versioned import commit_version, read_latest
 
 # Source tables the planning jobs read, staged together.
 STAGED_TABLES = ["households", "members", "schedule", "history", "weekdays", "categories"]
@@ -281,6 +289,48 @@ def load_report(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT
     return _planner(spark, base_dir, True, params).load_report
 
 
+def cutoff_choice(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """Per team the lowest cutoff, from the usual one up, at which its month can be planned.
+
+    Gives the number of candidates and the highest load at that cutoff too; all three are null for
+    teams that no cutoff helps.
+    """
+    p = _planner(spark, base_dir, True, replace(params, cutoff=2 ** 31 - 1))
+    invalid = p.validation.where("reason <> 'bad_day_prefs'").select("team_id")
+    everyone = p.candidates.withColumn("valid", day_mask(F.col("day_prefs")).isNotNull())
+    found = assign.cutoff_choice(without_teams(p.event_ids, invalid), p.eligible, everyone, params.cutoff,
+                                 params.period_cap, params.seats)
+    return p.t.schedule.select("team_id").distinct().join(found, "team_id", "left").select(
+        "team_id", "cutoff", "candidates", "max_load")
+
+
+def plan_strictly(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """The planned roster, or an error naming the first team with bad input; nothing is set aside."""
+    planner = _planner(spark, base_dir, True, params)
+    require_valid(planner)
+    return planner.roster
+
+
+def plan_from_announcements(spark: SparkSession, base_dir: str, year: int = 2025, month: int = 1,
+                            params: PlanParams = DEFAULT) -> DataFrame:
+    """The roster of a month planned from its chat announcements alone.
+
+    The announced slots are written as a schedule table and planned like any other, with the same
+    validation, status and load report tables.
+    """
+    tables = load(spark, base_dir)
+    planner = Planner(tables.replaced(schedule=replay.announced_month(tables, year, month)), params, True)
+    paths = write_plan(planner, run_dir(spark, "plan_from_announcements"))
+    return spark.read.schema(ROSTER).parquet(paths["roster"])
+
+
+def replay_months(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """Every announced month planned with the history known before it, next to the real highest load."""
+    tables = load(spark, base_dir)
+    announced = write_once(replay.announced_schedule(tables), "announced-schedule")
+    return replay.MonthPlanner(tables, announced, params).outcomes
+
+
 # --- hand-edited rosters -------------------------------------------------------------------------------------
 
 def roster_from_edits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,6 +372,25 @@ def audit_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return edits.audit_same_day(seats, p.events)
 
 
+def standby_households(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """For each event of the edited roster, the three least-loaded households that could step in."""
+    p = _planner(spark, base_dir, True, params)
+    seats, ids = p.edited
+    return edits.standby_households(seats, ids, p.eligible, p.candidates, hh.household_tenure(p.t.households, params.as_of),
+                                    period_cap=params.period_cap)
+
+
+def write_announcements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each team's duty announcement for its chat, written from the edited roster."""
+    t = load(spark, base_dir)
+    return closing.duty_announcements(t.schedule, t.roster_edits)
+
+
+def reconcile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duty seats announced in the chats but not recorded in the history as often, or the reverse."""
+    return closing.reconcile_history(extract_history(spark, base_dir), load(spark, base_dir).history)
+
+
 # --- jobs that write ------------------------------------------------------------------------------------------
 
 def plan_roster(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
@@ -349,11 +418,28 @@ def apply_roster_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(EDITED_ROSTER).parquet(f"{table_dir}/table")
 
 
+def close_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The duty history with the edited roster of the planned month added to it.
+
+    Each closing writes the whole table under a new version and then switches readers to it, so a
+    closing cut short leaves the last one in force.
+    """
+    t = load(spark, base_dir)
+    root = keyed_dir(spark, "closed_history", base_dir)
+    commit_version(closing.close_month(t.history, t.schedule, t.roster_edits), root, time.time_ns())
+    return read_latest(spark, root, HISTORY)
+
+
 def stage_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copies the planning tables to the staging folder unless already staged; staged row counts."""
     return sinks.stage_tables(spark, base_dir, keyed_dir(spark, "staging", base_dir), STAGED_TABLES)
 
 
+def list_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored source files with their names, sizes and change times, without reading them."""
+    return files.list_source_files(spark, base_dir, pattern="*.parquet")
+
+
 def history_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page-load job: stage missing tables, then resolve each seat to a household id."""
     staging = keyed_dir(spark, "staging", base_dir)

@@ -103,25 +103,66 @@ def solve_team(events, eligible, prior, tenure, period_cap=2, seats=2):
     return INFEASIBLE, None, {}
 
 
-def _solve_group(pairs: pd.DataFrame, candidates: pd.DataFrame, period_cap: int, seats: int) -> pd.DataFrame:
-    team = pairs["team_id"].iloc[0] if len(pairs) else candidates["team_id"].iloc[0]
+def least_cutoff(events, eligible, prior, tenure, barred=None, first=8, period_cap=2, seats=2):
+    """The lowest cutoff, from ``first`` up, at which the team has a roster.
+
+    Returns (cutoff, number of candidates, highest load), or None.  ``barred`` is the least past
+    duty count at which a candidate makes the team invalid.  Only the past counts of households
+    matter as cutoffs.  One flow grows with them: each step adds the households it lets in and
+    keeps the seats filled so far, and the exact solver runs only once every seat can be filled.
+    """
+    events = sorted(events)
+    of_household: dict[int, list[int]] = {}
+    for event in events:
+        for h in set(eligible.get(event, ())):
+            of_household.setdefault(h, []).append(event)
+    flow = FlowGraph(2)
+    nodes = {event: flow.add_node() for event in events}
+    for node in nodes.values():
+        flow.add_edge(0, node, seats, 0)
+    waiting = sorted(prior, key=lambda h: (prior[h], h), reverse=True)
+    filled, need = 0, seats * len(events)
+    for cutoff in sorted({first, *(p for p in prior.values() if p > first)}):
+        if barred is not None and cutoff >= barred:
+            return None
+        while waiting and prior[waiting[-1]] <= cutoff:
+            h = waiting.pop()
+            node = flow.add_node()
+            flow.add_edge(node, 1, period_cap, 0)
+            for event in of_household.get(h, ()):
+                flow.add_edge(nodes[event], node, 1, 0)
+        filled += flow.min_cost_flow(0, 1, need - filled)
+        if filled == need:
+            inside = {h: p for h, p in prior.items() if p <= cutoff}
+            status, load, _ = solve_team(events, {e: [h for h in eligible[e] if h in inside] for e in events},
+                                         inside, tenure, period_cap, seats)
+            if status == OPTIMAL:
+                return cutoff, len(inside), load
+    return None
+
+
+def _team_problem(pairs: pd.DataFrame, candidates: pd.DataFrame) -> tuple:
+    """(events, eligible, prior, tenure) of one team's rows."""
     events = sorted(int(e) for e in pairs["event_id"].unique())
     eligible: dict[int, list[int]] = {e: [] for e in events}
     for e, h in pairs.dropna(subset=["parent_id"])[["event_id", "parent_id"]].itertuples(index=False):
         eligible[int(e)].append(int(h))
     prior = {int(h): int(p) for h, p in zip(candidates["parent_id"], candidates["prior_count"])}
     tenure = {int(h): int(t) for h, t in zip(candidates["parent_id"], candidates["tenure_years"])}
-    eligible = {e: [h for h in hs if h in prior] for e, hs in eligible.items()}
-    status, max_load, roster = solve_team(events, eligible, prior, tenure, period_cap, seats)
+    return events, {e: [h for h in hs if h in prior] for e, hs in eligible.items()}, prior, tenure
+
+
+def _solve_group(pairs: pd.DataFrame, candidates: pd.DataFrame, period_cap: int, seats: int) -> pd.DataFrame:
+    team = pairs["team_id"].iloc[0] if len(pairs) else candidates["team_id"].iloc[0]
+    status, max_load, roster = solve_team(*_team_problem(pairs, candidates), period_cap, seats)
     rows = [(team, status, max_load, None, None)]
     rows += [(team, status, max_load, e, h) for e, hs in roster.items() for h in hs]
     out = pd.DataFrame(rows, columns=["team_id", "status", "max_load", "event_id", "parent_id"])
     return out.astype({"team_id": "int64", "max_load": "Int64", "event_id": "Int64", "parent_id": "Int64"})
 
 
-def solve(event_ids: DataFrame, pairs: DataFrame, candidates: DataFrame,
-          period_cap: int = 2, seats: int = 2) -> DataFrame:
-    """Status rows (event_id null) and seat rows per team, for the teams in ``event_ids``.
+def by_team(event_ids: DataFrame, pairs: DataFrame, candidates: DataFrame, *columns: str):
+    """Events with their eligible pairs, and candidates with ``columns``, grouped by team for one task each.
 
     Events are left-joined to their eligible pairs so that an event nobody may serve still
     reaches the solver (and makes its team infeasible); every candidate is passed, idle or
@@ -129,16 +170,41 @@ def solve(event_ids: DataFrame, pairs: DataFrame, candidates: DataFrame,
     """
     left = event_ids.join(pairs, ["team_id", "event_id"], "left").select("team_id", "event_id", "parent_id")
     right = candidates.join(event_ids.select("team_id").distinct(), "team_id", "left_semi").select(
-        "team_id", "parent_id", "prior_count", "tenure_years"
+        "team_id", "parent_id", "prior_count", "tenure_years", *columns
     )
+    ship_package()
+    return left.groupBy("team_id").cogroup(right.groupBy("team_id"))
+
+
+def solve(event_ids: DataFrame, pairs: DataFrame, candidates: DataFrame,
+          period_cap: int = 2, seats: int = 2) -> DataFrame:
+    """Status rows (event_id null) and seat rows per team, for the teams in ``event_ids``."""
 
     def run(l_pdf: pd.DataFrame, r_pdf: pd.DataFrame) -> pd.DataFrame:
         if len(l_pdf) == 0:
             return pd.DataFrame(columns=["team_id", "status", "max_load", "event_id", "parent_id"])
         return _solve_group(l_pdf, r_pdf, period_cap, seats)
 
-    ship_package()
-    return left.groupBy("team_id").cogroup(right.groupBy("team_id")).applyInPandas(run, SOLUTION_SCHEMA)
+    return by_team(event_ids, pairs, candidates).applyInPandas(run, SOLUTION_SCHEMA)
+
+
+def cutoff_choice(event_ids: DataFrame, pairs: DataFrame, candidates: DataFrame, first: int = 8,
+                  period_cap: int = 2, seats: int = 2) -> DataFrame:
+    """(team_id, cutoff, candidates, max_load) of the teams that some cutoff from ``first`` up lets plan.
+
+    ``candidates`` are all profiled households, whatever their past count, with ``valid`` telling
+    whether the household's day preferences can be read.
+    """
+    def run(l_pdf: pd.DataFrame, r_pdf: pd.DataFrame) -> pd.DataFrame:
+        columns = ["team_id", "cutoff", "candidates", "max_load"]
+        if len(l_pdf) == 0 or len(r_pdf) == 0:
+            return pd.DataFrame(columns=columns)
+        invalid = r_pdf.loc[~r_pdf["valid"], "prior_count"]
+        found = least_cutoff(*_team_problem(l_pdf, r_pdf), int(invalid.min()) if len(invalid) else None, first, period_cap, seats)
+        return pd.DataFrame([(l_pdf["team_id"].iloc[0], *found)] if found else [], columns=columns)
+
+    return by_team(event_ids, pairs, candidates, "valid").applyInPandas(
+        run, "team_id long, cutoff long, candidates long, max_load long")
 
 
 def assignments(solution: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.functions.calendar import calendar_date
@@ -139,3 +139,30 @@ def audit_same_day(seats: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("team_id", "parent_id", "event_date").agg(F.count(F.lit(1)).alias("n_events"))
         .filter(F.col("n_events") >= 2)
     )
+
+
+def standby_households(seats: DataFrame, ids: DataFrame, eligible: DataFrame, candidates: DataFrame,
+                       tenure: DataFrame, most: int = 3, period_cap: int = 2) -> DataFrame:
+    """The ``most`` least-loaded households that could step in at each audited event.
+
+    One may if the pair is eligible, it isn't on duty there, it has a duty to spare, and its years of
+    membership with those of whoever is on duty there sum to at least 1.  Load is past duties plus those
+    of the edited roster; ties go to the lower id.  The ranking keeps ``most`` rows per event in every task
+    before any shuffle, however many households qualify.
+    """
+    on_duty = resolved_pairs(seats)
+    years = F.coalesce(F.col("tenure_years"), F.lit(0))
+    of_event = on_duty.join(tenure.select("team_id", "parent_id", "tenure_years"), ["team_id", "parent_id"], "left").groupBy(
+        *KEY).agg(F.sum(years).alias("_years_there"))
+    duties = on_duty.groupBy("team_id", "parent_id").agg(F.count(F.lit(1)).alias("_duties"))
+    free = candidates.join(duties, ["team_id", "parent_id"], "left").withColumn(
+        "_duties", F.coalesce("_duties", F.lit(0))).where(F.col("_duties") < period_cap).select(
+        "team_id", "parent_id", "parent_name", years.alias("_years"), (F.col("prior_count") + F.col("_duties")).alias("load"))
+    able = (
+        eligible.join(ids, KEY, "left_semi").join(on_duty, [*KEY, "parent_id"], "left_anti")
+        .join(free, ["team_id", "parent_id"]).join(of_event, KEY, "left")
+        .where(F.col("_years") + F.coalesce("_years_there", F.lit(0)) >= 1)
+    )
+    order = Window.partitionBy(*KEY).orderBy("load", "parent_id")
+    return able.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= most).select(
+        *KEY, "pos", "parent_id", "parent_name", "load")

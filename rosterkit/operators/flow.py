@@ -12,6 +12,10 @@ class FlowGraph:
     def __init__(self, n: int):
         self.adj: list[list[list[int]]] = [[] for _ in range(n)]
 
+    def add_node(self) -> int:
+        self.adj.append([])
+        return len(self.adj) - 1
+
     def add_edge(self, u: int, v: int, cap: int, cost: int) -> tuple[int, int]:
         """Adds u -> v and returns its handle (u, index) for reading the flow later."""
         self.adj[u].append([v, cap, cost, len(self.adj[v]), cap])

@@ -107,18 +107,22 @@ def member_flags(members: DataFrame) -> DataFrame:
     return members.selectExpr("team_id", "parent_id", *[f"{flags[c]} AS {c}" for c in FLAG_COLUMNS])
 
 
-def household_flags(active: DataFrame, members: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """Per active household with children: how many children fall in each category.
+def child_sums(members: DataFrame) -> DataFrame:
+    """Per household with children: how many fall in each category, and how many there are.
 
-    Children are summed per household before the join (map-side partial aggregation), so a
-    household's row count never depends on its number of children.
+    Summed before any join (map-side partial aggregation), so a household's row count never
+    depends on its number of children.
     """
-    per_household = member_flags(members).groupBy("team_id", "parent_id").agg(
+    return member_flags(members).groupBy("team_id", "parent_id").agg(
         *[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in FLAG_COLUMNS], F.expr("count(1) AS _children")
     )
+
+
+def household_flags(active: DataFrame, children: DataFrame, ambiguous: DataFrame) -> DataFrame:
+    """Per active household with ``child_sums``: how many children fall in each category."""
     return (
         without_teams(active, ambiguous)
-        .join(per_household, ["team_id", "parent_id"])
+        .join(children, ["team_id", "parent_id"])
         .select(
             "team_id", "parent_id", "parent_name", *FLAG_COLUMNS,
             (F.coalesce(F.col("all_cat_only").cast("bigint"), F.lit(0)) * F.col("_children")).alias("all_cat_only"),

@@ -65,9 +65,13 @@ class Planner:
     def active(self) -> DataFrame:
         return hh.active_households(self.t.households, self.anchors, self.p.new_member_days)
 
+    @cached_property
+    def children(self) -> DataFrame:
+        return hh.child_sums(self.t.members)
+
     @cached_property
     def flags(self) -> DataFrame:
-        return hh.household_flags(self.active, self.t.members, self.ambiguous)
+        return hh.household_flags(self.active, self.children, self.ambiguous)
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -102,6 +106,10 @@ class Planner:
         return self._keep(found)
 
     # --- validation ----------------------------------------------------------------------------
+    @cached_property
+    def repeated_households(self) -> DataFrame:
+        return hh.duplicate_household_rows(self.t.households)
+
     @cached_property
     def validation(self) -> DataFrame:
         """(team_id, reason, n): one row per team and failed check."""
@@ -109,7 +117,7 @@ class Planner:
             return df.groupBy("team_id").agg(F.count(F.lit(1)).alias("n")).withColumn("reason", F.lit(reason))
 
         failed = (
-            per_team(hh.duplicate_household_rows(self.t.households), "duplicate_household")
+            per_team(self.repeated_households, "duplicate_household")
             .unionByName(per_team(sch.unparsable_times(self.t.schedule), "bad_time"))
             .unionByName(per_team(
                 self.event_rows.join(sch.duplicate_event_ids(self.event_rows).select("team_id", "event_id"),
@@ -190,6 +198,20 @@ class Planner:
         return edits.edited_roster(self.event_ids, self.t.roster_edits, self.t.households, self.ambiguous)
 
 
+class InvalidInput(ValueError):
+    """An input that strict planning doesn't accept."""
+
+
+def require_valid(planner: Planner) -> None:
+    """Stops with an error that names the first team, by id, that fails validation, and why.
+
+    The check runs as a job of its own before anything is planned or written.
+    """
+    first = planner.validation.orderBy("team_id", "reason").first()
+    if first is not None:
+        raise InvalidInput(f"team {first['team_id']} can't be planned: {first['reason']} in {first['n']} row(s)")
+
+
 def write_plan(planner: Planner, out_dir: str) -> dict[str, str]:
     """Runs the whole planning job and writes its tables under ``out_dir``.
 

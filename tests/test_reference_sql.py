@@ -6,10 +6,10 @@ import pytest
 
 from rosterkit import jobs
 from rosterkit.plans import planning_sql
-from rosterkit.operators import edits_sql, history_sql, households_sql, messages_sql, pairs_sql, profile_sql, schedule_sql
+from rosterkit.operators import closing_sql, edits_sql, history_sql, households_sql, messages_sql, pairs_sql, profile_sql, schedule_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
-MODULES = [schedule_sql, households_sql, history_sql, profile_sql, pairs_sql, edits_sql, messages_sql, planning_sql]
+MODULES = [closing_sql, schedule_sql, households_sql, history_sql, profile_sql, pairs_sql, edits_sql, messages_sql, planning_sql]
 
 
 def reference_queries() -> dict[str, str]:
