@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from rosterkit.llm.common import keyed
 from rosterkit.llm.shingles import mix, shingle_sets, text_batches
-from rosterkit.sources.workspace import write_once
+from rosterkit.sources.workspace import run_dir, write_once
 
 BANDS, ROWS = 16, 4
 SIZE = BANDS * ROWS
 _STEP = np.uint64(0xD1342543DE82EF95)
 # Shingles are counted in this many cells.  The counts only set an order, so shared cells cost time, not links.
 CELLS = 1 << 18
+# Bits of the array that tells wanted texts from others before they are sent.
+MARKS = 1 << 23
 
 
 def sketch(texts: list[str | None]) -> np.ndarray:
@@ -53,14 +57,30 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared workspace; the shuffle files that made it can then go.
+class Scratch:
+    """Tables that one run writes to the shared workspace, and deletes once nothing reads them any more."""
 
-    Spark deletes them once the driver's JVM has collected their plan, which rarely happens by itself in so short a time.
-    """
-    table = write_once(df, "near-duplicates")
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return table
+    def __init__(self, spark: SparkSession):
+        self.spark, self.root, self.paths = spark, run_dir(spark, "near-duplicates"), {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` as a written table; the shuffle files that made it can then go.
+
+        Spark deletes them once the driver's JVM has collected their plan, which rarely happens by itself in so short a time.
+        """
+        path = f"{self.root}/{len(self.paths)}"
+        df.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = path, table
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Deletes tables of this run."""
+        context = self.spark.sparkContext
+        for table in tables:
+            path = context._jvm.org.apache.hadoop.fs.Path(self.paths[id(table)][0])
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -76,7 +96,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
     # Every task sends one row of fixed size; they are merged in a tree.
     parts = docs.select(F.col("text").cast("string")).mapInPandas(count, "total binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-    return np.minimum(parts.treeReduce(lambda a, b: a + b), (1 << 32) - 1).astype(np.uint32)
+    return np.minimum(parts.treeAggregate(np.zeros(CELLS, np.int64), np.add, np.add), (1 << 32) - 1).astype(np.uint32)
 
 
 def rare_shingles(texts: list[str | None], counts: np.ndarray, threshold: float) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -109,26 +129,55 @@ def sketch_documents(docs: DataFrame, threshold: float) -> DataFrame:
         work, "doc_id long, text_key binary, bands array<long>, size long, rare array<long>")
 
 
-def candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``text_key``, ``leader`` worth verifying, from rows of ``text_key``, ``bucket``.
+def candidates(nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Pairs ``text_key``, ``leader`` of texts that share a bucket and whose sizes allow them to be similar.
 
     The leader of a bucket is the text that shares the most buckets, weighted by their sizes: in a
     group of edited copies that is their common original.  Every other text of the bucket is compared
     with it, so pairs grow with the texts and not with the square of a group.
     """
+    members = nodes.select("text_key", "size", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(sizes, "bucket")
+    shared = scratch.keep(members.join(sizes, "bucket"))
     weights = shared.groupBy("text_key").agg(F.sum("n").alias("weight"))
     leaders = shared.join(weights, "text_key").groupBy("bucket").agg(
-        F.max(F.struct("weight", "text_key"))["text_key"].alias("leader"))
-    return shared.join(leaders, "bucket").where("text_key <> leader").select("text_key", "leader").distinct()
+        F.max(F.struct("weight", "text_key", "size")).alias("leader"))
+    pairs = scratch.keep(shared.join(leaders, "bucket").where(
+        (F.col("text_key") != F.col("leader.text_key"))
+        & (F.least("size", "leader.size") >= threshold * F.greatest("size", "leader.size") - 1e-6)).select(
+        "text_key", F.col("leader.text_key").alias("leader")).distinct())
+    scratch.drop(shared)
+    return pairs
+
+
+def is_wanted(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that every ``text_key`` of ``keys`` passes, and few others as long as there are fewer keys than ``MARKS``.
+
+    It is a bit array of fixed size.  Texts that pass without being wanted cost time only.
+    """
+    def mark(batches):
+        bits = np.zeros(MARKS, bool)
+        for batch in batches:
+            bits[batch["mark"]] = True
+        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(MARKS))
+    parts = keys.select(place(F.col("text_key")).alias("mark")).mapInPandas(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+    marked = keys.sparkSession.sparkContext.broadcast(parts.treeReduce(np.bitwise_or))
+
+    @F.pandas_udf(BooleanType())
+    def test(mark: pd.Series) -> pd.Series:
+        mark = mark.to_numpy()
+        return pd.Series(marked.value[mark >> 3] >> (7 - (mark & 7)) & 1 == 1)
+
+    return lambda key: test(place(key))
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``text_key`` and its shingle set (packed 64-bit hashes) for the texts named in ``wanted``."""
+    """``text_key`` and its shingle set (packed hashes of 32 bits) for the texts named in ``wanted``."""
     # Copies are combined where they are read, so a text that many rows share is sent once from each task.
-    texts = keyed(docs.select(F.col("text").cast("string"))).groupBy("text_key").agg(F.min("text").alias("text")).join(
-        wanted, "text_key", "left_semi")
+    texts = keyed(docs.select(F.col("text").cast("string"))).where(is_wanted(wanted)(F.col("text_key"))).groupBy("text_key").agg(
+        F.min("text").alias("text")).join(wanted, "text_key", "left_semi")
 
     def work(batches):
         for batch in batches:
@@ -136,35 +185,45 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for part in text_batches(texts):
                 text, shingle, _ = shingle_sets(texts[part])
                 cuts = np.searchsorted(text, np.arange(part.stop - part.start + 1))
+                short = (shingle >> np.uint64(32)).astype(np.uint32)
                 yield pd.DataFrame({"text_key": batch["text_key"].iloc[part],
-                                    "shingles": [shingle[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+                                    "shingles": [short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
     return texts.mapInPandas(work, "text_key binary, shingles binary")
 
 
 @F.pandas_udf(DoubleType())
 def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Exact Jaccard similarity of packed shingle sets."""
+    """Jaccard similarity of packed shingle sets.
+
+    Different shingles of two texts share 32 bits once in four billion pairs of them, so even for texts of
+    20,000 words the result is right to about five millionths.
+    """
     out = []
     for a, b in zip(left, right):
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
         both = np.sort(np.concatenate([x, y]))
         common = int((both[1:] == both[:-1]).sum())
         out.append(common / max(len(both) - common, 1))
     return pd.Series(out)
 
 
-def similar(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """``a``, ``b``: those of the pairs ``text_key``, ``leader`` that are similar."""
-    sets = stored(shingles_of(docs, pairs.select("text_key").union(pairs.select("leader")).distinct()))
-    return stored(
+def similar(docs: DataFrame, pairs: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """``a``, ``b``: those of the pairs ``text_key``, ``leader`` that are similar.  ``pairs`` is deleted."""
+    wanted = scratch.keep(pairs.select("text_key").union(pairs.select("leader")).distinct())
+    if wanted.isEmpty():
+        return scratch.keep(pairs.select(F.col("text_key").alias("a"), F.col("leader").alias("b")))
+    sets = scratch.keep(shingles_of(docs, wanted))
+    links = scratch.keep(
         pairs.join(sets, "text_key").withColumnRenamed("shingles", "own")
         .join(sets.select(F.col("text_key").alias("leader"), "shingles"), "leader")
         .where(jaccard("own", "shingles") >= threshold).select(F.col("text_key").alias("a"), F.col("leader").alias("b")))
+    scratch.drop(wanted, sets, pairs)
+    return links
 
 
-def unjoined_candidates(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``text_key``, ``leader`` of texts with different roots that can be similar.
+def unjoined_candidates(nodes: DataFrame, roots: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """All pairs ``text_key``, ``leader`` of texts with different roots that can be similar.  ``nodes`` is deleted.
 
     Similar texts of ``s`` and ``l`` shingles share ``threshold / (1 + threshold) * (s + l)``.  From the rarest
     shingle they share on, both must have so many left.  In the shorter text it therefore comes so early that a
@@ -172,31 +231,38 @@ def unjoined_candidates(nodes: DataFrame, roots: DataFrame, threshold: float) ->
     are only paired with others, so a group of copies isn't paired with itself.
     """
     share = threshold / (1 + threshold)
-    rooted = stored(nodes.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+    rooted = scratch.keep(nodes.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "text_key", F.xxhash64(F.coalesce("root", "text_key")).alias("root"), "size", "rare"))
+    scratch.drop(nodes)
     # Most shingles occur under one root only, so the first pass over them carries no more than that.
-    mixed = stored(rooted.select("root", F.explode("rare").alias("shingle")).groupBy("shingle").agg(
+    mixed = scratch.keep(rooted.select("root", F.explode("rare").alias("shingle")).groupBy("shingle").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle"))
-    hits = stored(rooted.select("text_key", F.posexplode("rare").alias("place", "shingle")).join(mixed, "shingle", "left_semi"))
-    hits = stored(hits.join(rooted.drop("rare"), "text_key").withColumn("left", F.col("size") - F.col("place")).drop("place"))
-    main = hits.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    hits = stored(hits.join(main, "shingle").withColumn("other", F.col("root") != F.col("main")).drop("main"))
+    found = scratch.keep(rooted.select("text_key", F.posexplode("rare").alias("place", "shingle")).join(mixed, "shingle", "left_semi"))
+    scratch.drop(mixed)
+    sized = scratch.keep(found.join(rooted.drop("rare"), "text_key").withColumn("left", F.col("size") - F.col("place")).drop("place"))
+    scratch.drop(found, rooted)
+    main = sized.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    hits = scratch.keep(sized.join(main, "shingle").withColumn("other", F.col("root") != F.col("main")).drop("main"))
+    scratch.drop(sized)
     short = hits.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).alias("s")
     long = hits.withColumn("meets", F.explode(F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))).alias("l")
-    return short.join(long, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.other") == F.col("l.meets")) & (F.col("s.root") != F.col("l.root"))
-                      & (F.struct("s.size", "s.text_key") < F.struct("l.size", "l.text_key"))
-                      & (F.least("s.left", "l.left") >= share * (F.col("s.size") + F.col("l.size")) - 1e-6)) \
-        .select("s.text_key", F.col("l.text_key").alias("leader")).distinct()
+    pairs = scratch.keep(short.join(long, (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.other") == F.col("l.meets")) & (F.col("s.root") != F.col("l.root"))
+                                    & (F.struct("s.size", "s.text_key") < F.struct("l.size", "l.text_key"))
+                                    & (F.least("s.left", "l.left") >= share * (F.col("s.size") + F.col("l.size")) - 1e-6))
+                         .select("s.text_key", F.col("l.text_key").alias("leader")).distinct())
+    scratch.drop(hits)
+    return pairs
 
 
-def verified_links(docs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def verified_links(docs: DataFrame, nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """``a``, ``b``: links of different texts found similar, which join all texts that a chain of similar ones joins.
 
-    Groups of copies are first joined through the leaders of their buckets.  Then every pair that can still join two groups is verified.
+    Groups of copies are first joined through the leaders of their buckets.  Then every pair that can still join two
+    groups is verified.  ``nodes`` is deleted.
     """
-    near = similar(docs, stored(candidates(nodes.select("text_key", F.explode("bands").alias("bucket")))), threshold)
-    rest = stored(unjoined_candidates(nodes, components(near), threshold))
-    return near.union(similar(docs, rest, threshold))
+    near = similar(docs, candidates(nodes, threshold, scratch), threshold, scratch)
+    rest = unjoined_candidates(nodes, components(near), threshold, scratch)
+    return near.union(similar(docs, rest, threshold, scratch))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -225,11 +291,13 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     A class holds equal texts and those joined by links of at least ``threshold`` Jaccard similarity
     of five-word shingles; every such link counts.  Null and empty texts are equal texts.  Reads ``doc_id`` and ``text`` only.
     """
-    rows = stored(sketch_documents(docs, threshold))
-    nodes = stored(rows.groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("bands", "size", "rare"))))
-    roots = components(verified_links(docs, nodes, threshold))
-    joined = nodes.select("text_key", "doc_id").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left") \
+    scratch = Scratch(docs.sparkSession)
+    sketched = scratch.keep(sketch_documents(docs, threshold))
+    rows = scratch.keep(sketched.select("doc_id", "text_key"))
+    nodes = scratch.keep(sketched.groupBy("text_key").agg(*(F.first(c).alias(c) for c in ("bands", "size", "rare"))))
+    scratch.drop(sketched)
+    roots = components(verified_links(docs, nodes, threshold, scratch))
+    joined = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(roots.withColumnRenamed("node", "text_key"), "text_key", "left") \
         .withColumn("root", F.coalesce("root", "text_key"))
     best = joined.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("best"))
     classes = joined.join(best, "root").select(
@@ -240,11 +308,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class of :func:`duplicate_classes`, all columns as they were."""
-    kept = stored(duplicate_classes(docs, threshold).where("kept").groupBy("doc_id", "text_key").agg(
-        F.count(F.lit(1)).alias("_rows")).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"))
-    keyed_docs = keyed(docs, "_text_key")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    once = keyed_docs.join(kept.where("_rows = 1"), same, "left_semi")
+    kept = write_once(duplicate_classes(docs, threshold).where("kept").groupBy("doc_id", "text_key").agg(
+        F.count(F.lit(1)).alias("_rows")).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"), "near-duplicates")
+    # The row travels as one column, so no column name of the table can clash.
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).transform(keyed).drop("text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    once = packed.join(kept.where("_rows = 1"), same, "left_semi")
     # Only rows that repeat both id and text need to be gathered.
-    repeated = keyed_docs.join(kept.where("_rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return once.union(repeated).select(*docs.columns)
+    repeated = packed.join(kept.where("_rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return once.union(repeated).select("row.*")
