@@ -29,8 +29,8 @@ def byte_windows(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, n
     data = np.frombuffer(pad + pad.join(texts) + pad, np.uint8)
     ends = np.cumsum([len(t) + depth for t in texts])
     starts = np.append(depth, ends[:-1] + depth)
-    for at in range(depth, len(data), 1 << 21):
-        to = min(at + (1 << 21), len(data))
+    for at in range(depth, len(data), 1 << 19):
+        to = min(at + (1 << 19), len(data))
         window = np.zeros(to - at, np.uint64)
         for back in (*range(1, depth + 1), 0):
             window = window << BYTE | data[at - back:to - back]
@@ -89,13 +89,12 @@ class ContextTree:
         cost = np.zeros(len(windows[depth][0]))
         for bit in range(8):
             self._weigh(windows, bit)
-            nodes, ones = self.nodes[depth, bit]
-            mine = np.searchsorted(nodes, self._node(windows[depth][0], bit))
-            one = windows[depth][0] >> np.uint64(7 - bit) & np.uint64(1) == 1
+            nodes, odds = self.nodes[depth, bit]
+            mine = np.cumsum(np.append(0, np.diff(self._node(windows[depth][0], bit)) > 0))[:len(cost)]
             if len(nodes):
-                cost += np.log10(np.where(one, ones[mine], 1 - ones[mine]))
-        self.windows, self.costs = windows[depth][0], cost
-        self.weights = windows[depth][1]
+                cost += self._log10_chance(odds[mine], windows[depth][0], bit)
+        self.windows, self.costs = windows[depth][0], cost.astype(np.float32)
+        self.weights = windows[depth][1].astype(np.float32)
 
     @classmethod
     def restored(cls, state: dict) -> ContextTree:
@@ -109,8 +108,14 @@ class ContextTree:
         """The decision on bit ``bit`` of a window's last byte: its context and the bits before."""
         return window & ~LOW | (window & LOW) >> np.uint64(8 - bit) | np.uint64(1 << bit)
 
+    @staticmethod
+    def _log10_chance(odds: np.ndarray, windows: np.ndarray, bit: int) -> np.ndarray:
+        """Log10 probability of a bit of the windows' last bytes, from the log odds of a one."""
+        one = windows >> np.uint64(7 - bit) & np.uint64(1) == 1
+        return np.logaddexp(0, np.where(one, -odds, odds).astype(float)) / -math.log(10)
+
     def _weigh(self, windows: dict, bit: int) -> None:
-        """Fills ``nodes`` for one bit: (node, probability of a one) at every context length."""
+        """Fills ``nodes`` for one bit: (node, log odds of a one) at every context length."""
         found, below = {}, None
         for d in range(self.depth, -1, -1):
             keys, counts = windows[d]
@@ -135,31 +140,34 @@ class ContextTree:
             if d:
                 up = found[d - 1][3]
                 mixed, left = mixed[up], left[up]
-            self.nodes[d, bit] = node, mixed + left * estimate
+            chance = mixed + left * estimate
+            self.nodes[d, bit] = node, np.log(chance / (1 - chance)).astype(np.float32)
             mixed, left = mixed + left * stop * estimate, left * (1 - stop)
 
     def unseen(self, windows: np.ndarray) -> np.ndarray:
         """Log10 probabilities of windows that training did not meet."""
         total = np.zeros(len(windows))
         for bit in range(8):
-            one, open_ = np.full(len(windows), 0.5), np.ones(len(windows), bool)
+            odds, open_ = np.zeros(len(windows), np.float32), np.ones(len(windows), bool)
             context = windows
             for d in range(self.depth, -1, -1):
-                nodes, ones = self.nodes[d, bit]
-                wanted = self._node(context, bit)
-                at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-                hit = open_ & (nodes[at] == wanted) if len(nodes) else np.zeros(len(windows), bool)
-                one[hit], open_ = ones[at[hit]] if len(nodes) else 0, open_ & ~hit
+                nodes, known = self.nodes[d, bit]
+                if len(nodes):
+                    wanted = self._node(context, bit)
+                    at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
+                    hit = open_ & (nodes[at] == wanted)
+                    odds[hit] = known[at[hit]]
+                    open_ &= ~hit
                 context = shorter(context)
-            total += np.log10(np.where(windows >> np.uint64(7 - bit) & np.uint64(1) == 1, one, 1 - one))
+            total += self._log10_chance(odds, windows, bit)
         return total
 
     @cached_property
     def _slots(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
         """A hash table of window costs; where windows share a slot, the most frequent one has it."""
-        bits = max(10, int(len(self.windows) * 4).bit_length())
+        bits = max(10, int(len(self.windows) * 2).bit_length())
         shift = np.uint64(64 - bits)
-        keys, costs = np.full(1 << bits, np.iinfo(np.uint64).max), np.zeros(1 << bits)
+        keys, costs = np.full(1 << bits, np.iinfo(np.uint64).max), np.zeros(1 << bits, np.float32)
         order = np.argsort(self.weights, kind="stable")
         slot = self._slot(self.windows[order], shift)
         keys[slot], costs[slot] = self.windows[order], self.costs[order]
@@ -173,7 +181,7 @@ class ContextTree:
         """Log10 probability of each window's byte after its context."""
         keys, costs, shift = self._slots
         slot = self._slot(windows, shift)
-        out = costs[slot]
+        out = costs[slot].astype(float)
         other = np.flatnonzero(keys[slot] != windows)
         if len(other):
             rare, back = np.unique(windows[other], return_inverse=True)
