@@ -39,7 +39,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their place in sequences of 4096 tokens."""
-    pieces = token_pieces(read_table(spark, folder, "documents"), word_tokenizer(), keep_ids=False).drop("ids")
+    pieces = token_pieces(read_table(spark, folder, "documents"), word_tokenizer(), keep_ids=False, remembered=600_000).drop("ids")
     return pack_pieces(pieces)
 
 

@@ -19,12 +19,13 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids b
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 keep_ids: bool = True) -> DataFrame:
+                 keep_ids: bool = True, remembered: int = 300_000) -> DataFrame:
     """Token pieces of every document: its ids followed by ``end_id``, cut only where longer
     than ``capacity``.
 
     Reads ``doc_id`` and ``text``.  A null or empty text gives one piece holding the end id.
-    ``ids`` holds little-endian 32-bit ids, or null without ``keep_ids``.
+    ``ids`` holds little-endian 32-bit ids, or null without ``keep_ids``.  Python workers remember the ids
+    of up to ``remembered`` words, about 250 bytes each; more words make it faster.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -32,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     step = 4 * capacity
 
     def cut(batches):
-        encoder = shared_encoder(spec.value)
+        encoder = shared_encoder(spec.value, remembered)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]

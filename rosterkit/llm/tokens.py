@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import re
 
 import numpy as np
@@ -28,7 +29,8 @@ class TextEncoder:
     For tokenizers that ignore case and white space, and whose tokens hold either letters or marks and
     never reach across a space or line feed, the ids of a text are those of its words, one after the
     other.  ``spec`` is the content of the tokenizer's JSON file.  The first ``max_words`` words are
-    remembered, others are encoded once per call.
+    remembered, others are encoded once per call.  A text that spells a special token is encoded whole, so
+    that it gets that token's id.
     """
 
     def __init__(self, spec: str, max_words: int = 300_000):
@@ -36,6 +38,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        self.special = [token["content"] for token in json.loads(spec)["added_tokens"]]
         self.max_words = max_words
         self.known: dict[str, bytes] = {"": b""}
 
@@ -51,10 +54,17 @@ class TextEncoder:
             part = new[at:at + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 rare[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(rare.__getitem__, words)) for words in split]
+        return [self._whole(text) if text and any(token in text for token in self.special)
+                else b"".join(map(rare.__getitem__, words)) for text, words in zip(texts, split)]
+
+    def _whole(self, text: str) -> bytes:
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.array(ids, "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
-def shared_encoder(spec: str) -> TextEncoder:
+def shared_encoder(spec: str, max_words: int = 300_000) -> TextEncoder:
     """One encoder per Python worker, so that later tasks know the words of earlier ones."""
-    return TextEncoder(spec)
+    return TextEncoder(spec, max_words)
