@@ -29,8 +29,8 @@ def byte_windows(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, n
     data = np.frombuffer(pad + pad.join(texts) + pad, np.uint8)
     ends = np.cumsum([len(t) + depth for t in texts])
     starts = np.append(depth, ends[:-1] + depth)
-    for at in range(depth, len(data), 1 << 19):
-        to = min(at + (1 << 19), len(data))
+    for at in range(depth, len(data), 1 << 18):
+        to = min(at + (1 << 18), len(data))
         window = np.zeros(to - at, np.uint64)
         for back in (*range(1, depth + 1), 0):
             window = window << BYTE | data[at - back:to - back]
