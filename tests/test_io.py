@@ -35,6 +35,17 @@ def test_schedule_csv_read_by_header_names(spark):
     assert rows[1].time_range == "13:00~15:30 " and rows[1].day_name is None
 
 
+def test_files_of_one_folder_may_order_columns_differently(spark):
+    folder = fresh_dir()
+    # Made-up households: the second file swaps two columns, the third lacks one, the last has a header only.
+    for name, text in {"a": "team_id,parent_id,parent_name\n1,2,Ash\n", "b": "parent_id,team_id,parent_name\n3,1,Elm\n",
+                       "c": "parent_name,team_id\n\"Fir, Oak\",1\n", "d": "team_id,parent_id,parent_name\n"}.items():
+        with open(os.path.join(folder, f"{name} x.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = files.read_households_csv(spark, folder).collect()
+    assert sorted((r.team_id, r.parent_id or 0, r.parent_name) for r in rows) == [(1, 0, "Fir, Oak"), (1, 2, "Ash"), (1, 3, "Elm")]
+
+
 def test_households_csv_parses_both_date_forms(spark):
     folder = fresh_dir()
     text = ("team_id,parent_id,parent_name,joined_date\n"
