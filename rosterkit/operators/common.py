@@ -41,8 +41,9 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
 
     One group may hold a large share of all rows, so rows are never ranked in one window
     over a whole group.  Rows with equal ordering keys are spread over ``chunks`` chunks by a
-    hash of their content; a small table of counts per (group, order keys, chunk) gives every
-    chunk its offset, and rows are numbered only inside their chunk.
+    hash of their content; a table of counts per (group, order keys, chunk) gives every chunk
+    its offset, and rows are numbered only inside their chunk.  The rows are shuffled once: the
+    hash is taken again after the exchange, so the counts need every column and share it.
     """
     order_names = [c if isinstance(c, str) else None for c in order_cols]
     ordered = df
@@ -53,17 +54,18 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
             keys.append(f"_ord{i}")
         else:
             keys.append(c)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    ordered = ordered.withColumn("_chunk", F.pmod(row_hash, F.lit(chunks)))
-    fine = group_cols + keys + ["_chunk"]
-    counts = ordered.groupBy(*fine).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(*[F.col(k).asc_nulls_first() for k in keys + ["_chunk"]])
-    offsets = counts.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).drop("_n")
-    inner = Window.partitionBy(*fine).orderBy(F.col("_chunk"))
+    chunk = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(chunks))
+    # One struct as the key: it is never null, so rows with null keys meet their offsets too.
+    place = F.struct(*[F.col(c) for c in group_cols + keys], chunk.alias("chunk"))
+    spread = ordered.repartition(place).withColumn("_place", place)
+    counts = spread.groupBy("_place").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*[F.col("_place")[c] for c in group_cols]).orderBy("_place")
+    offsets = counts.select("_place", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
+    inside = Window.partitionBy("_place").orderBy("_place")
     numbered = (
-        ordered.join(offsets, fine)
-        .withColumn(name, F.col("_offset") + F.row_number().over(inner))
-        .drop("_offset", "_chunk", *[k for k in keys if k.startswith("_ord")])
+        spread.join(offsets, "_place")
+        .withColumn(name, F.col("_offset") + F.row_number().over(inside))
+        .drop("_offset", "_place", *[k for k in keys if k.startswith("_ord")])
     )
     return numbered
 

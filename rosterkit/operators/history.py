@@ -96,21 +96,43 @@ def _seat_key(seat: str, row_hash) -> F.Column:
     return F.when(c.isNull() | (c == EMPTY_SEAT), F.concat(F.lit(NO_MATCH), row_hash.cast("string"))).otherwise(c)
 
 
+# Names held most often are split over salted keys. Any other name holds under 1/1000 of all seats.
+HOT_NAMES = 1000
+NAME_SALTS = 64
+
+
+def _hot_names(history: DataFrame) -> DataFrame:
+    """(team_id, _key, _hot) of the most frequent seat names; at most HOT_NAMES rows, so it is broadcast."""
+    most = seat_counts(history).orderBy(F.desc("seats"), "team_id", "name").limit(HOT_NAMES)
+    return F.broadcast(most.select("team_id", F.col("name").alias("_key"), F.lit(True).alias("_hot")))
+
+
+def _with_household_id(rows: DataFrame, households: DataFrame, hot: DataFrame, seat: str, row_hash) -> DataFrame:
+    """Adds ``{seat}_id`` by a left join on the name, with hot names spread over NAME_SALTS keys."""
+    key = ["team_id", "_key"]
+    copies = F.sequence(F.lit(0), F.when(F.col("_hot"), NAME_SALTS - 1).otherwise(0))
+    ids = (
+        households.select("team_id", F.col("parent_name").alias("_key"), F.col("parent_id").alias(f"{seat}_id"))
+        .join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    )
+    salt = F.when(F.col("_hot"), F.pmod(row_hash, F.lit(NAME_SALTS))).otherwise(0).cast("int")
+    return (
+        rows.withColumn("_key", _seat_key(seat, row_hash)).join(hot, key, "left").withColumn("_salt", salt)
+        .join(ids, [*key, "_salt"], "left").drop("_key", "_hot", "_salt")
+    )
+
+
 def history_with_ids(history: DataFrame, households: DataFrame) -> DataFrame:
     """Every history row with the household id of each seat, as two successive left joins.
 
-    A name shared by several households repeats the row once per match and seat.
+    A name shared by several households repeats the row once per match and seat.  One name may
+    hold a large share of all seats: its rows meet copies of its household in several tasks.
     """
-    ids1 = households.select("team_id", F.col("parent_name").alias("_key1"), F.col("parent_id").alias("duty1_id"))
-    ids2 = households.select("team_id", F.col("parent_name").alias("_key2"), F.col("parent_id").alias("duty2_id"))
     cols = history.columns
     row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    keyed = history.withColumns({"_key1": _seat_key("duty1", row_hash), "_key2": _seat_key("duty2", row_hash)})
-    return (
-        keyed.join(ids1, ["team_id", "_key1"], "left")
-        .join(ids2, ["team_id", "_key2"], "left")
-        .select(*cols, "duty1_id", "duty2_id")
-    )
+    hot = _hot_names(history)
+    first = _with_household_id(history, households, hot, "duty1", row_hash)
+    return _with_household_id(first, households, hot, "duty2", row_hash).select(*cols, "duty1_id", "duty2_id")
 
 
 def same_person_seats(history: DataFrame) -> DataFrame:

@@ -53,18 +53,22 @@ def running_duty_counts(spark: SparkSession, base_dir: str, root: str) -> DataFr
 
 
 def upsert_roster_edits(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Keyed roster table updated as edits arrive; an older edit never replaces a newer one."""
+    """Keyed roster table updated as edits arrive; an older edit never replaces a newer one.
+
+    The kept table holds the latest edit of every key, scheduled or not.  An edit of an event
+    that isn't in the schedule stays out of the roster until the event is scheduled.
+    """
     table = f"{root}/table"
-    keys = edits.schedule_keys(read_table(spark, base_dir, "schedule"))
+    columns = [field.name for field in EDITED_ROSTER.fields]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table, EDITED_ROSTER, before=batch_id, empty=edits.empty_roster(keys))
-        merged, rejected = edits.merge_edits(current.unionByName(edits.empty_roster(keys)), batch, keys)
-        rejected.write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
-        commit_version(merged, table, batch_id)
+        before = read_latest(spark, table, EDITED_ROSTER, before=batch_id)
+        commit_version(edits.latest_edits(before.unionByName(batch.select(*columns))), table, batch_id)
 
     _run(table_stream(spark, base_dir, "roster_edits"), merge_batch, f"{root}/checkpoint")
-    return read_latest(spark, table, EDITED_ROSTER, empty=edits.empty_roster(keys))
+    keys = edits.schedule_keys(read_table(spark, base_dir, "schedule"))
+    roster, _ = edits.merge_edits(edits.empty_roster(keys), read_latest(spark, table, EDITED_ROSTER), keys)
+    return roster
 
 
 def extract_history_stream(spark: SparkSession, base_dir: str, root: str) -> DataFrame:

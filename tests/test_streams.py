@@ -65,6 +65,22 @@ def test_roster_edits_late_arrivals_do_not_win(spark):
     assert sorted_rows(result) == sorted_rows(expected)
 
 
+def test_an_edit_counts_once_its_event_is_scheduled(spark):
+    folder = tempfile.mkdtemp(prefix="rosterkit-watch-")
+    root = tempfile.mkdtemp(prefix="rosterkit-stream-")
+    schedule = read_table(spark, data_dir("odd"), "schedule")
+    all_edits = read_table(spark, data_dir("odd"), "roster_edits")
+    arrive(schedule.limit(0), folder, "schedule")
+    arrive(all_edits, folder, "roster_edits", 1)
+    assert streams.upsert_roster_edits(spark, folder, root).count() == 0
+    arrive(schedule, folder, "schedule")
+    result = streams.upsert_roster_edits(spark, folder, root)
+    keys = edits.schedule_keys(schedule)
+    expected, _ = edits.merge_edits(edits.empty_roster(keys), all_edits, keys)
+    assert expected.where("duty1 is not null").count() > 0
+    assert sorted_rows(result) == sorted_rows(expected)
+
+
 def test_extraction_stream_skips_repeated_pastes(spark):
     folder = watched_folder(spark, "sf0.001", ["holidays"])
     root = tempfile.mkdtemp(prefix="rosterkit-stream-")
