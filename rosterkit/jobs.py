@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.config import DEFAULT, PlanParams
 from rosterkit.functions.days import day_mask
-from rosterkit.operators import assign, closing, edits, households as hh, history as hist, messages as msg, pairs, profile, report
+from rosterkit.operators import assign, closing, edits, households as hh, history as hist, mending, messages as msg, pairs, profile, report
 from rosterkit.operators import schedule as sch
 from rosterkit.operators.common import without_teams
 from rosterkit.plans import replay
@@ -304,6 +304,25 @@ def cutoff_choice(spark: SparkSession, base_dir: str, params: PlanParams = DEFAU
         "team_id", "cutoff", "candidates", "max_load")
 
 
+def partial_roster(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """For teams without a complete roster, the one that leaves the fewest seats open ('-')."""
+    p = _planner(spark, base_dir, True, params)
+    short = p.status.filter(F.col("status") == assign.INFEASIBLE)
+    return mending.fullest_rosters(p.event_ids.join(short, "team_id", "left_semi"), p.eligible, p.candidates,
+                                   period_cap=params.period_cap).drop("changes")
+
+
+def repair_roster(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
+    """Each hand-edited roster mended to keep every planning rule with the fewest changed placements.
+
+    Covers the edited teams that can be planned; how evenly the load is spread doesn't matter here.
+    """
+    p = _planner(spark, base_dir, True, params)
+    seats, ids = p.edited
+    return mending.fullest_rosters(ids.join(p.optimal_teams, "team_id", "left_semi"), p.eligible, p.candidates,
+                                   edits.resolved_pairs(seats), params.period_cap).drop("open_seats")
+
+
 def plan_strictly(spark: SparkSession, base_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """The planned roster, or an error naming the first team with bad input; nothing is set aside."""
     planner = _planner(spark, base_dir, True, params)

@@ -141,7 +141,7 @@ def least_cutoff(events, eligible, prior, tenure, barred=None, first=8, period_c
     return None
 
 
-def _team_problem(pairs: pd.DataFrame, candidates: pd.DataFrame) -> tuple:
+def team_problem(pairs: pd.DataFrame, candidates: pd.DataFrame) -> tuple:
     """(events, eligible, prior, tenure) of one team's rows."""
     events = sorted(int(e) for e in pairs["event_id"].unique())
     eligible: dict[int, list[int]] = {e: [] for e in events}
@@ -154,7 +154,7 @@ def _team_problem(pairs: pd.DataFrame, candidates: pd.DataFrame) -> tuple:
 
 def _solve_group(pairs: pd.DataFrame, candidates: pd.DataFrame, period_cap: int, seats: int) -> pd.DataFrame:
     team = pairs["team_id"].iloc[0] if len(pairs) else candidates["team_id"].iloc[0]
-    status, max_load, roster = solve_team(*_team_problem(pairs, candidates), period_cap, seats)
+    status, max_load, roster = solve_team(*team_problem(pairs, candidates), period_cap, seats)
     rows = [(team, status, max_load, None, None)]
     rows += [(team, status, max_load, e, h) for e, hs in roster.items() for h in hs]
     out = pd.DataFrame(rows, columns=["team_id", "status", "max_load", "event_id", "parent_id"])
@@ -200,7 +200,7 @@ def cutoff_choice(event_ids: DataFrame, pairs: DataFrame, candidates: DataFrame,
         if len(l_pdf) == 0 or len(r_pdf) == 0:
             return pd.DataFrame(columns=columns)
         invalid = r_pdf.loc[~r_pdf["valid"], "prior_count"]
-        found = least_cutoff(*_team_problem(l_pdf, r_pdf), int(invalid.min()) if len(invalid) else None, first, period_cap, seats)
+        found = least_cutoff(*team_problem(l_pdf, r_pdf), int(invalid.min()) if len(invalid) else None, first, period_cap, seats)
         return pd.DataFrame([(l_pdf["team_id"].iloc[0], *found)] if found else [], columns=columns)
 
     return by_team(event_ids, pairs, candidates, "valid").applyInPandas(
