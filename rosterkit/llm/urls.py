@@ -16,6 +16,8 @@ _LOOKUP[[ord(c) for c in string.ascii_lowercase]] = range(1, 27)
 _LOOKUP[[ord(c) for c in string.digits]] = 27
 _LOOKUP[[ord("."), ord("-"), ord("/")]] = 28, 29, 30
 ORDER = 4
+# Share of accepted URLs that may belong to unwanted hosts missing from the list.
+MISLABELLED = 0.02
 
 # Host labels of site kinds that a training corpus leaves out; they label URLs for the models.
 UNWANTED = {
@@ -51,6 +53,11 @@ def unwanted_host(host: Column) -> Column:
     return F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, sorted(UNWANTED))))
 
 
+def without_unwanted(host: Column) -> Column:
+    """The host without the listed words, so that a model can learn what else such hosts have in common."""
+    return F.regexp_replace(host, rf"(^|[.-])({'|'.join(sorted(UNWANTED))})(?=[.-]|$)", "$1")
+
+
 def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Every character of every text with the three before it, as one number, and the texts' lengths."""
     raw = [text.encode("utf-8", "replace") for text in texts]
@@ -67,26 +74,25 @@ def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(urls: DataFrame) -> np.ndarray:
-    """Counts by label (rejected, accepted) and gram over all rows of ``text``, ``accepted``.
+    """Counts by half (0, 1), label (rejected, accepted) and gram over all rows of ``text``, ``accepted``, ``half``.
 
-    The result has 2 x 32^4 cells whatever the input; each task sends at most as many."""
+    The result has 2 x 2 x 32^4 cells whatever the input; each task sends at most as many."""
 
     def count(batches):
-        total = np.zeros((2, CLASSES ** ORDER), np.int64)
+        total = np.zeros((4, CLASSES ** ORDER), np.int64)
         for batch in batches:
-            for label in (0, 1):
-                grams, _ = _grams(batch["text"][batch["accepted"] == bool(label)])
-                found, n = np.unique(grams, return_counts=True)
-                total[label, found] += n
-        label, gram = np.nonzero(total)
-        if len(label):
-            yield pd.DataFrame({"label": label, "gram": gram, "n": total[label, gram]})
+            for group, texts in batch.groupby(batch["half"] * 2 + batch["accepted"])["text"]:
+                found, n = np.unique(_grams(texts)[0], return_counts=True)
+                total[int(group), found] += n
+        group, gram = np.nonzero(total)
+        if len(group):
+            yield pd.DataFrame({"group": group, "gram": gram, "n": total[group, gram]})
 
-    summed = urls.select("text", "accepted").mapInPandas(count, "label int, gram int, n long") \
-        .groupBy("label", "gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, CLASSES ** ORDER), np.float64)
-    counts[summed["label"], summed["gram"]] = summed["n"]
-    return counts
+    summed = urls.select("text", "accepted", "half").mapInPandas(count, "group int, gram int, n long") \
+        .groupBy("group", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros((4, CLASSES ** ORDER), np.float64)
+    counts[summed["group"], summed["gram"]] = summed["n"]
+    return counts.reshape(2, 2, -1)
 
 
 def markov_model(counts: np.ndarray) -> np.ndarray:
@@ -102,45 +108,68 @@ def markov_model(counts: np.ndarray) -> np.ndarray:
     return np.log(chance).ravel()
 
 
-def score_urls(urls: DataFrame, ratio: np.ndarray, column: str = "score") -> DataFrame:
-    """``urls`` with the mean log-likelihood ratio over the characters of ``text``; 0 for empty text."""
-    shared = urls.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))
+def likelihood_ratio(counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each gram, from counts by label (rejected, accepted)."""
+    return markov_model(counts[1]) - markov_model(counts[0])
+
+
+def score_urls(urls: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """``urls`` with ``score``: the lower of two means over the characters of ``text``, 0 for empty text.
+
+    One takes the ratios for the row's ``half``, the other those of all hosts, which come last."""
+    shared = urls.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(texts: pd.Series, halves: pd.Series) -> pd.Series:
         grams, sizes = _grams(texts)
-        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), shared.value[grams], len(sizes))
-        return pd.Series(sums / np.maximum(sizes, 1))
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        own, every = (np.bincount(rows, shared.value[table, grams], len(sizes))
+                      for table in (halves.to_numpy()[rows], len(ratios) - 1))
+        return pd.Series(np.minimum(own, every) / np.maximum(sizes, 1))
 
-    return urls.withColumn(column, score("text"))
+    return urls.withColumn("score", score("text", "half"))
 
 
 def calibrate(scored: DataFrame) -> float:
-    """The threshold with the least mean error rate over labelled rows of ``score``, ``accepted``."""
+    """The threshold nearest 0 of those with nearly the least error over labelled rows of ``score``, ``accepted``.
+
+    The error is the share of accepted rows below the threshold plus that of rejected rows above it.
+    It may exceed the least by MISLABELLED, as the list that labels the rows doesn't know every host."""
     bins = scored.groupBy(F.round(F.least(F.greatest("score", F.lit(-20)), F.lit(20)), 2).alias("bin")).agg(
         F.count_if(~F.col("accepted")).alias("bad"), F.count_if("accepted").alias("good")).toPandas().sort_values("bin")
     if not len(bins) or not bins["bad"].sum() or not bins["good"].sum():
         return float("-inf")
     error = bins["good"].cumsum() / bins["good"].sum() - bins["bad"].cumsum() / bins["bad"].sum()
-    return float(bins["bin"].iloc[int(np.argmin(error))]) + 0.005
+    lowest = bins["bin"].to_numpy() + 0.005
+    highest = np.append(lowest[1:] - 0.01, np.inf)
+    nearest = np.clip(0, lowest, highest)[(error <= error.min() + MISLABELLED).to_numpy()]
+    return float(nearest[np.argmin(np.abs(nearest))])
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every page's ``url``.
 
     The longest fitting rule decides; every other URL is judged by models trained on the URLs
-    themselves, labelled by their hosts.  URLs that are null or without ``://`` have an empty host
-    and path and are allowed, as are all without a rule if one of the labels has no example.
+    themselves, labelled by their hosts.  Rejected URLs are learned twice, with and without the
+    listed words, so that hosts like them are found too.  Besides the models of all hosts, each half
+    of the hosts is scored by the other half's, which haven't seen them, unless a half lacks accepted
+    or rejected URLs; the lower score counts.  URLs that are null or without ``://`` have an empty
+    host and path and are allowed, as are all without a rule if one of the labels has no example.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     rule, said = match_rule(F.col("host"), F.col("path"), rules)
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "text", F.concat("host", F.lower("path"))).withColumn("accepted", ~unwanted_host(F.col("host")))
+        "text", F.concat("host", F.lower("path"))).withColumn("accepted", ~unwanted_host(F.col("host"))).withColumn(
+        "half", F.pmod(F.xxhash64("host"), F.lit(2)).cast("int"))
     labelled = rows.where("host <> ''")
-    counts = count_grams(labelled)
-    ratio = markov_model(counts[1]) - markov_model(counts[0])
-    least = calibrate(score_urls(labelled, ratio))
-    return score_urls(rows, ratio).select(
+    hidden = labelled.where(~F.col("accepted")).withColumn(
+        "text", F.concat(without_unwanted(F.col("host")), F.lower("path")))
+    counts = count_grams(labelled.unionByName(hidden))
+    every = counts.sum(axis=0)
+    others = [counts[1], counts[0]] if counts.any(axis=2).all() else [every, every]
+    scored = score_urls(rows, np.stack([likelihood_ratio(found) for found in (*others, every)]))
+    least = calibrate(scored.where("host <> ''"))
+    return scored.select(
         "page_id", "host", "path", rule.alias("rule"),
         F.coalesce(said, F.when((F.col("host") != "") & (F.col("score") < least), "block").otherwise("allow"))
         .alias("verdict"), "score")
