@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.common import spare_name
+
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -120,8 +122,10 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules(), column: str
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The kept documents with their bad lines removed and, where present, ``n_chars`` counted anew."""
-    judged = judge_documents(docs, rules, "_quality").where("_quality.kept")
-    out = {c: F.col(c) for c in docs.columns} | {"text": F.col("_quality.clean_text")}
+    column = spare_name(docs, "_quality")
+    judged = judge_documents(docs, rules, column).where(F.col(column)["kept"])
+    cleaned = F.col(column)["clean_text"]
+    out = {c: F.col(c) for c in docs.columns} | {"text": cleaned}
     if "n_chars" in out:
-        out["n_chars"] = F.length("_quality.clean_text").cast(docs.schema["n_chars"].dataType)
+        out["n_chars"] = F.length(cleaned).cast(docs.schema["n_chars"].dataType)
     return judged.select(*(value.alias(name) for name, value in out.items()))

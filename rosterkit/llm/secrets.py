@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.common import spare_name
+
 # Kinds of known secrets, in the order that breaks ties: pattern, and the least length of a group.
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": (ASSIGN, 1, 6), "access": ("AKIA[A-Z0-9]{16,}", 0, 20), "hex": ("[0-9a-f]{24,}", 0, 24)}
@@ -19,25 +21,37 @@ ENCODINGS = [("[0-9_/+-]+", 0), ("[a-z_/+-]+|[A-Z_/+-]+", 0), ("(?:[A-Z]?+[a-z]{
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 LENGTH_CLASSES = [20, 32, 48, 96]
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+# Places are summed up within blocks of this many matches, and over blocks, so time hardly grows faster than the matches.
+BLOCK = 64
+
+
+def bind(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, which SQL doesn't promise inside functions over arrays."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern`` as an array of structs: ``start`` and ``end`` in code points,
     ``hit``, and ``part``, the wanted group."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    step = lambda found, pair: F.struct(
-        (found["at"] + F.length(pair["gap"]) + F.length(pair["hit"])).alias("at"),
-        F.concat(found["all"], F.array(F.struct(
-            (found["at"] + F.length(pair["gap"])).alias("start"),
-            (found["at"] + F.length(pair["gap"]) + F.length(pair["hit"])).alias("end"),
-            pair["hit"].alias("hit"), pair["part"].alias("part")))).alias("all"))
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), parts.alias("part"))
+    width = lambda some: F.aggregate(some, F.lit(0), lambda total, pair: total + pair["gap"] + F.length(pair["hit"]))
+
+    def place(before: Column, block: Column) -> Column:
+        return F.transform(block, lambda pair, k: bind(before + width(F.slice(block, F.lit(1), k)) + pair["gap"], lambda start: F.struct(
+            start.alias("start"), (start + F.length(pair["hit"])).alias("end"), pair["hit"].alias("hit"), pair["part"].alias("part"))))
+
+    def place_blocks(blocks: Column) -> Column:
+        return bind(F.transform(blocks, width), lambda widths: F.flatten(F.transform(blocks, lambda block, k: bind(
+            F.aggregate(F.slice(widths, F.lit(1), k), F.lit(0), lambda total, one: total + one), lambda before: place(before, block)))))
+
+    blocks = bind(F.filter(pairs, lambda pair: pair["hit"].isNotNull()), lambda found: F.transform(
+        F.sequence(F.lit(0), F.size(found), F.lit(BLOCK)), lambda k: F.slice(found, k + 1, F.lit(BLOCK))))
     none = F.expr("cast(array() as array<struct<start:int,end:int,hit:string,part:string>>)")
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"), parts.alias("part"))
     # Few texts have a match; the others skip the second search.
-    return F.when(F.regexp_instr(text, F.lit(pattern)) > 0, F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("all")), step, lambda found: found["all"])).otherwise(none)
+    return F.when(F.regexp_instr(text, F.lit(pattern)) > 0, bind(blocks, place_blocks)).otherwise(none)
 
 
 def known_secrets(text: Column) -> Column:
@@ -69,25 +83,30 @@ def randomness(token: Column, symbols: Column) -> Column:
     symbols at least twice as often as a random source.  Runs of digits and non-digits: it has half
     as many; tokens without digits skip this test.  Serial correlation of neighbours: it reaches one half, as in ``abcdef012345``.
     """
-    n = F.length(token).cast("double")
-    tally = F.transform(F.split(F.lit(ALPHABET), ""), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
-    squares = F.aggregate(tally, F.lit(0.0), lambda total, c: total + c * c)
-    chi = symbols * squares / n - n
+    tally = F.transform(F.split(F.lit(ALPHABET), ""), lambda c: (F.length(token) - F.length(F.replace(token, c, F.lit("")))).cast("double"))
+    start = F.struct(*(F.lit(0.0).alias(name) for name in ("sum", "squares", "products", "last")))
+    codes = F.aggregate(F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double")), start, lambda s, x: F.struct(
+        (s["sum"] + x).alias("sum"), (s["squares"] + x * x).alias("squares"), (s["products"] + s["last"] * x).alias("products"), x.alias("last")))
+    measures = F.struct(
+        F.length(token).cast("double").alias("n"), symbols.alias("symbols"), codes.alias("codes"), F.ascii(token).cast("double").alias("first"),
+        F.aggregate(tally, F.lit(0.0), lambda total, c: total + c * c).alias("squares"),
+        F.length(F.regexp_replace(token, "[^0-9]", "")).alias("digits"), F.length(F.regexp_replace(token, "[0-9]+|[^0-9]+", "x")).alias("runs"))
+    return bind(measures, _combined)
+
+
+def _combined(m: Column) -> Column:
+    n, symbols, digits, codes = m["n"], m["symbols"], m["digits"], m["codes"]
+    chi = symbols * m["squares"] / n - n
     repeat = F.greatest(2 / symbols, F.lit(0.06))
     z_chi = (symbols * (repeat * (n - 1) + 1) - n - chi) / (2 * symbols / n * F.sqrt(repeat * n * (n - 1) / 2))
 
-    digits = F.length(F.regexp_replace(token, "[^0-9]", ""))
-    runs = F.length(F.regexp_replace(token, "[0-9]+|[^0-9]+", "x"))
     mean = 1 + 2 * digits * (n - digits) / n
-    z_runs = (runs - mean / 2) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1.0)))
-
-    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double"))
-    centre = F.aggregate(codes, F.lit(0.0), lambda total, x: total + x) / n
-    start = F.struct(F.lit(0.0).alias("both"), F.lit(0.0).alias("own"), F.lit(0.0).alias("last"))
-    sums = F.aggregate(codes, start, lambda s, x: F.struct(
-        (s["both"] + s["last"] * (x - centre)).alias("both"), (s["own"] + (x - centre) * (x - centre)).alias("own"),
-        (x - centre).alias("last")))
-    z_serial = (0.5 - F.coalesce(F.try_divide(sums["both"], sums["own"]), F.lit(1.0))) * F.sqrt(n)
+    z_runs = (m["runs"] - mean / 2) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1.0)))
+
+    centre = codes["sum"] / n
+    both = codes["products"] - centre * (2 * codes["sum"] - m["first"] - codes["last"]) + (n - 1) * centre * centre
+    own = codes["squares"] - codes["sum"] * centre
+    z_serial = (0.5 - F.when(own > 1e-6, both / own).otherwise(1.0)) * F.sqrt(n)
     return F.when(digits > 0, (z_chi + z_runs + z_serial) / math.sqrt(3)).otherwise((z_chi + z_serial) / math.sqrt(2))
 
 
@@ -133,9 +152,10 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.001, column: str = "sec
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     passes = lambda t: F.coalesce(*(F.when(t["size"] == size, t["z"] >= z) for size, z in limits.items()), F.lit(False))
     random = _spans(F.filter(tested_tokens(text), passes), len(KINDS), "random") if limits else F.expr(f"cast(array() as array<{SPAN}>)")
-    scanned = docs.withColumn("_known", known_secrets(text)).withColumn("_random", random)
-    fresh = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return scanned.withColumn(column, F.array_sort(F.concat("_known", fresh))).drop("_known", "_random")
+    known, tested = spare_name(docs, "_known"), spare_name(docs, "_random")
+    scanned = docs.withColumn(known, known_secrets(text)).withColumn(tested, random)
+    fresh = F.filter(tested, lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    return scanned.withColumn(column, F.array_sort(F.concat(known, fresh))).drop(known, tested)
 
 
 def join_spans(spans: Column) -> Column:
@@ -145,7 +165,8 @@ def join_spans(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones get one mark.
     Documents without secrets stay as they are, and ``n_chars``, where present, follows the text."""
-    found, text = F.col("_secrets"), F.col("text")
+    column = spare_name(docs, "_secrets")
+    found, text = F.col(column), F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(found, start, lambda done, s: F.when(s["end"] <= done["at"], done).when(
         s["start"] < done["at"], F.struct(s["end"].alias("at"), done["out"].alias("out"))).otherwise(F.struct(
@@ -155,4 +176,4 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     out = {c: F.col(c) for c in docs.columns} | {"text": F.when(F.size(found) > 0, clean).otherwise(text)}
     if "n_chars" in out:
         out["n_chars"] = F.when(F.size(found) > 0, F.length(clean).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return scan_secrets(docs, column="_secrets").select(*(value.alias(name) for name, value in out.items()))
+    return scan_secrets(docs, column=column).select(*(value.alias(name) for name, value in out.items()))
