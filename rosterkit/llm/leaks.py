@@ -27,6 +27,7 @@ class LeakRules:
 
     common_share, common_documents: terms in more documents than this share of them and this number together
         carry no weight; copies of a passage count once.
+    telling_share: an item with a smaller share of other words keeps the weight of its common ones, and is found by them.
     dimensions: size of the latent space.
     min_cosine: least similarity there for a passage to be checked.
     copied: an item leaks if this share of its words is in the document in order.
@@ -36,6 +37,7 @@ class LeakRules:
 
     common_share: float = 0.02
     common_documents: int = 10
+    telling_share: float = 0.125
     dimensions: int = 256
     min_cosine: float = 0.4
     copied: float = 0.8
@@ -163,7 +165,36 @@ def independent_frequency(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarra
     return np.minimum(found[:-1], distinct_counts(registers.reshape(-1, REGISTERS))), int(found[-1])
 
 
-def latent_space(docs: DataFrame, space: Space, items: np.ndarray, dimensions: int) -> np.ndarray:
+@dataclass
+class Sparse:
+    """A matrix by its entries other than zero; long items have many passages, of which each holds few of all terms."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        out = np.zeros((self.shape[0], dense.shape[1]))
+        for at in range(0, len(self.rows), 50_000):
+            part = slice(at, at + 50_000)
+            np.add.at(out, self.rows[part], self.values[part, None] * dense[self.columns[part]])
+        return out
+
+    def transposed(self) -> Sparse:
+        return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+
+
+def unit_passages(items: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_items: int) -> tuple[Sparse, np.ndarray]:
+    """TF-IDF vectors of length one from the passage and the term of every word, and the summed weight of each passage."""
+    key, count = np.unique(items.astype(np.int64) * len(weights) + terms, return_counts=True)
+    row, column = key // len(weights), key % len(weights)
+    values = count * weights[column]
+    norm = np.sqrt(np.bincount(row, values ** 2, n_items))
+    return Sparse(row, column, values / np.maximum(norm, 1e-9)[row], (n_items, len(weights))), np.bincount(row, values, n_items)
+
+
+def latent_space(docs: DataFrame, space: Space, items: Sparse, dimensions: int) -> np.ndarray:
     """The leading right singular vectors of the TF-IDF passages of all documents and of the items.
 
     Randomised: every task multiplies its passages with the same random test matrix and back, the
@@ -195,7 +226,7 @@ def latent_space(docs: DataFrame, space: Space, items: np.ndarray, dimensions: i
 
     parts = docs.select("text").mapInPandas(multiply, "total binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32))
     summed = parts.treeReduce(lambda a, b: a + b).reshape(test.shape).astype(np.float64)
-    image = summed + 100 * items.T @ (items @ test)
+    image = summed + 100 * items.transposed().times(items.times(test))
     shift = 1e-6 * max(float(np.linalg.norm(image)), 1e-9)
     image += shift * test
     core = np.linalg.cholesky((test.T @ image + image.T @ test) / 2 + shift * 1e-3 * np.eye(width))
@@ -208,19 +239,20 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
     words, counts = word_hashes(items["text"].tolist())
     terms = np.unique(words)
     frequency, rows = independent_frequency(docs, terms)
-    weights = np.where(frequency <= rules.common_share * rows + rules.common_documents, np.log((rows + 1) / (frequency + 0.5)), 0.0)
+    weights = np.log((rows + 1) / (frequency + 0.5))
+    common = frequency > rules.common_share * rows + rules.common_documents
     parts = np.array([passages_of(n) for n in counts])
     owner = np.repeat(np.arange(len(items)), parts)
     item = np.repeat(np.arange(len(items)), counts)
     place = np.arange(len(words)) - (np.cumsum(counts) - counts)[item]
-    matrix = np.zeros((len(owner), len(terms)))
-    np.add.at(matrix, ((np.cumsum(parts) - parts)[item] + place * parts[item] // counts[item], np.searchsorted(terms, words)), 1)
-    matrix *= weights
-    mass = matrix.sum(axis=1)
+    part, term = (np.cumsum(parts) - parts)[item] + place * parts[item] // counts[item], np.searchsorted(terms, words)
+    telling = np.bincount(part, ~common[term], len(owner)) >= rules.telling_share * np.bincount(part, minlength=len(owner))
+    common[term[~telling[part]]] = False
+    weights[common] = 0
+    unit, mass = unit_passages(part, term, weights, len(owner))
     space = Space(terms, weights, least_mass=0.25 * float(mass[mass > 0].min(initial=np.inf)))
-    unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
     vectors = latent_space(docs, space, unit, rules.dimensions)
-    known = unit @ vectors
+    known = unit.times(vectors)
     known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
     space = replace(space, latent=(weights[:, None] * vectors).astype(np.float32), items=known.astype(np.float32))
     wanted = np.split(words, np.cumsum(counts)[:-1])
@@ -261,7 +293,7 @@ def _search(docs: DataFrame, items: pd.DataFrame, rules: LeakRules) -> DataFrame
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """``doc_id``, ``text_key``, ``item_id``, ``share`` and ``answered`` for every item found in a document.
 
-    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without one the last sentence is taken.
+    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; where it is null or blank, the last sentence is taken.
     ``share`` is the part of the item's words that the document has in the same order near the passage.
     Items without words, and null or empty documents, match nothing; repeated rows each give their rows.
     Items are read and searched for in blocks, so a large benchmark is never held whole.
@@ -276,7 +308,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     def search() -> DataFrame:
         rows = pd.DataFrame(block, columns=["item_id", "text", "answer"])
-        rows["answer"] = [given if given else answer_of(text) for given, text in zip(rows["answer"], rows["text"])]
+        rows["answer"] = [given if given and word_hashes([given])[1][0] else answer_of(text) for given, text in zip(rows["answer"], rows["text"])]
         return _search(docs, rows, rules)
 
     if docs.isEmpty():
@@ -290,7 +322,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """``docs`` without those that hold a benchmark item, all columns as they were."""
+    """``docs`` without those that hold a benchmark item, all columns as they were, whatever their names.
+
+    Documents without text stay, and so do all if the benchmark is empty; repeated rows stay or go together.
+    """
     leaking = find_leaks(docs, benchmark, rules).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    kept = keyed(docs, "_text_key")
-    return kept.join(leaking, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_anti").select(*docs.columns)
+    # The row travels as one column, so no column name of the table can clash.
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).transform(keyed).drop("text")
+    return packed.join(leaking, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_anti").select("row.*")
