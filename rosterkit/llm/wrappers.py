@@ -17,10 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.sources.workspace import write_once
+
+# What follows a tag's name.  Quotes count after an equals sign only; a tag that never ends takes the rest of the page, as in browsers.
+REST = r"""((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|button)\b" + REST + r".*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)" + REST + r"|<[!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|(\S++)))?+""")
 
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot
@@ -30,12 +34,15 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td"
         "head": {"body"}}
 MAX_DEPTH = 100
 
-# Elements, and words in class, id or role, that mark what is not the article.
+# Elements, and words that mark what is not the article.  A class, id or role counts only as a whole: ``share-prices``
+# and ``comment-on-policy`` are no furniture, but ``share-buttons`` is, since the rest only tells its kind or place.
 FURNITURE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
 FURNITURE_WORDS = set("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent
 contentinfo cookie cookies copyright disqus discussion footer gdpr login menu modal nav navbar navigation newsletter notice
 notices notification overlay pager pagination popup promo related replies reply respond search share sharing sidebar signup
 skip social sponsor sponsored subscribe toolbar widget""".split())
+KIND_WORDS = set("""area bar block bottom box button buttons container count form global header icons inner item items left links list
+main message outer page panel posts primary right row secondary section site slot text thread title top unit wrap wrapper""".split())
 # These mark furniture only outside the article, which often has a heading of its own.
 PAGE_WORDS = {"header", "masthead", "banner"}
 
@@ -45,6 +52,8 @@ LABEL, REPEATED, OPTIONAL, TEXT, CHARS, LINKED, PAGES, CHILDREN = range(8)
 CHANGES = "*"
 # Text that stays the same counts as part of the template from this many pages on.
 MIN_PAGES = 5
+# Pages of a host are spread over tasks of about this many characters.
+TASK_CHARS = 64_000_000
 
 
 def element(label: str, page: str) -> list:
@@ -107,8 +116,22 @@ def add(children: list, new: list, same_page: bool) -> None:
 
 
 def label_of(tag: str, attributes: str) -> str:
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    return f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names.lower()))))}" if names else tag
+    """The tag with its classes and role.  An id counts only if it marks furniture, as others differ from page to page;
+    those of headings, paragraphs and articles are made from their text."""
+    if "=" not in attributes:
+        return tag
+    names = set()
+    for key, *values in ATTRIBUTE.findall(attributes):
+        key = key.lower()
+        if key in ("class", "role", "id"):
+            found = {re.sub("[^a-z]+", "-", name).strip("-") for name in "".join(values).lower().split()} - {""}
+            names |= found if key != "id" else set() if re.fullmatch(r"h\d|p|article|main", tag) else set(filter(names_furniture, found))
+    return ".".join([tag, *sorted(names)])
+
+
+def names_furniture(name: str, words: set[str] = FURNITURE_WORDS) -> bool:
+    parts = set(name.split("-"))
+    return not parts.isdisjoint(words) and parts <= words | KIND_WORDS
 
 
 def parse(page: str | None) -> tuple[list, list[tuple[str, str]]]:
@@ -148,18 +171,18 @@ def parse(page: str | None) -> tuple[list, list[tuple[str, str]]]:
             if in_link:
                 linked += found.start() - at
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if tag == "br":
             text.append(" ")
         elif tag == "a":
-            in_link = not found[2]
+            in_link = not found[3]
         elif tag == "hr":
             end_block()
         elif tag in BLOCKS:
             end_block()
             in_link = False
             tags = [e[LABEL].partition(".")[0] for e in stack[-3:]]
-            if found[2]:
+            if found[3]:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][LABEL].partition(".")[0] == tag), 0)
                 while depth and len(stack) > depth:
                     close()
@@ -169,7 +192,7 @@ def parse(page: str | None) -> tuple[list, list[tuple[str, str]]]:
                 if tag == "tr" and tags[-1] in ("td", "th") and len(stack) > 1:
                     close()
             if len(stack) < MAX_DEPTH:
-                label = label_of(tag, found[4])
+                label = label_of(tag, found[5])
                 stack.append(element(label, name))
                 paths.append(f"{paths[-1]}>{label}")
     text.append(page[at:])
@@ -180,10 +203,9 @@ def parse(page: str | None) -> tuple[list, list[tuple[str, str]]]:
 
 
 def is_furniture(label: str, inside_article: bool) -> bool:
-    tag, *words = label.split(".")
-    if tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(set(words) - PAGE_WORDS):
-        return True
-    return not inside_article and (tag == "header" or not PAGE_WORDS.isdisjoint(words))
+    tag, *names = label.split(".")
+    words = FURNITURE_WORDS - PAGE_WORDS if inside_article else FURNITURE_WORDS | PAGE_WORDS
+    return tag in FURNITURE_TAGS or tag == "header" and not inside_article or any(names_furniture(name, words) for name in names)
 
 
 def content_paths(template: list) -> list[list[str]]:
@@ -251,7 +273,7 @@ def _merged(texts) -> str:
 
 
 def infer_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``paths``, the article slots of its template by layout, from rows of ``host`` and ``html``.
+    """``host``, ``paths``, the article slots of its template by layout, and ``chars``, the length of its pages, from rows of ``host`` and ``html``.
 
     Every task aligns its own pages into one template per host, so a host with a third of all pages
     sends no more than a small one.  Templates are then aligned in groups and at last per host.
@@ -259,26 +281,30 @@ def infer_templates(pages: DataFrame) -> DataFrame:
 
     def learn(batches):
         templates: dict[str, list] = {}
+        chars: dict[str, int] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
                 tree, _ = parse(page)
+                chars[host] = chars.get(host, 0) + len(page or "")
                 if host in templates:
                     merge(templates[host], tree)
                 else:
                     templates[host] = tree
         if templates:
-            yield pd.DataFrame({"host": list(templates), "template": [json.dumps(t) for t in templates.values()]})
+            yield pd.DataFrame({"host": list(templates), "template": [json.dumps(t) for t in templates.values()],
+                                "chars": [chars[host] for host in templates]})
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "template": [_merged(rows["template"])]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "template": [_merged(rows["template"])], "chars": [rows["chars"].sum()]})
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "paths": [content_paths(json.loads(_merged(rows["template"])))]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "paths": [content_paths(json.loads(_merged(rows["template"])))],
+                             "chars": [rows["chars"].sum()]})
 
-    learned = pages.select("host", "html").mapInPandas(learn, "host string, template string")
+    learned = pages.select("host", "html").mapInPandas(learn, "host string, template string, chars long")
     grouped = learned.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(32)).alias("part")).applyInPandas(
-        lambda rows: join(rows), "host string, template string")
-    return grouped.groupBy("host").applyInPandas(lambda rows: finish(rows), "host string, paths array<array<string>>")
+        lambda rows: join(rows), "host string, template string, chars long")
+    return grouped.groupBy("host").applyInPandas(lambda rows: finish(rows), "host string, paths array<array<string>>, chars long")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -294,4 +320,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def article(texts: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([article_text(page, layouts) for page, layouts in zip(texts, paths)], dtype=object)
 
-    return rows.join(infer_templates(rows), "host").select("page_id", "url", article("html", "paths").alias("text"))
+    templates = write_once(infer_templates(rows).withColumn("parts", (1 + F.col("chars") / TASK_CHARS).cast("int")), "templates")
+    # Templates of large hosts are copied for each part of their pages.  There is at most one such host for every TASK_CHARS of input.
+    large = F.broadcast(templates.where("parts > 1").select("host", "parts"))
+    spread = rows.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).cast("int"))
+    copies = templates.select("host", "paths", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return spread.join(copies, ["host", "part"]).select("page_id", "url", article("html", "paths").alias("text"))
