@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterkit.operators import messages as msg
 from rosterkit.sources.tables import read_table
@@ -192,3 +193,14 @@ def test_extracted_names_resolve_to_households(spark):
     names = read_table(spark, folder, "households").select("team_id", F.col("parent_name").alias("name")).distinct()
     assert seats.count() > 1000
     assert seats.join(names, ["team_id", "name"], "left_anti").count() == 0
+
+
+def test_more_text_makes_more_tasks_not_larger_ones(spark):
+    """However many messages there are, a task gets about as much text; repeated pastes stay out."""
+    messages = read_table(spark, data_dir("sf0.001"), "messages")
+    size = sum(len(r.text.encode()) for r in messages.select("text").collect())
+    for times in (1, 4):
+        more = messages.crossJoin(spark.range(times)).withColumn("message_id", F.col("message_id") + F.col("id")).drop("id")
+        spread = msg.by_message(more, size // 10)
+        held = [r.size for r in spread.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("size")).collect()]
+        assert spread.rdd.getNumPartitions() >= 10 * times and max(held) < size / 2
