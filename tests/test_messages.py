@@ -204,3 +204,15 @@ def test_more_text_makes_more_tasks_not_larger_ones(spark):
         spread = msg.by_message(more, size // 10)
         held = [r.size for r in spread.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("size")).collect()]
         assert spread.rdd.getNumPartitions() >= 10 * times and max(held) < size / 2
+
+
+def test_numbered_slots_are_not_sorted_to_meet_their_offsets(spark):
+    """Slots too many to broadcast stream past the counts of their messages."""
+    messages, holidays = (read_table(spark, data_dir("sf0.001"), name) for name in ("messages", "holidays"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = msg.extract_schedule(messages, holidays)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
