@@ -57,6 +57,15 @@ def _starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
 
 
+def _levels(counts: dict[int, tuple[np.ndarray, np.ndarray]], depth: int, top: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """(window, count) at every context length from ``depth`` to ``top``; longer contexts count for shorter ones."""
+    found, level = {}, (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    for d in range(depth, top - 1, -1):
+        own = counts.get(d, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+        level = found[d] = _summed(np.append(shorter(level[0]), own[0]), np.append(level[1], own[1]))
+    return found
+
+
 _LOG_GAMMA = np.array([math.lgamma(k / 2) if k else 0.0 for k in range(8192)])
 
 
@@ -77,18 +86,22 @@ class ContextTree:
 
     ``counts`` has, per context length, the windows counted at that length and how often; windows with
     longer contexts count for the shorter ones too.  Contexts never met fall back to the longest one met.
+
+    A tree too large for one place is built in parts.  Its crown has the shortest contexts and, as ``totals``,
+    the log probabilities that ``part_totals`` gives for the parts below it.  Each part is then a tree with
+    that ``crown`` and all windows of some of the crown's longest contexts.
     """
 
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], depth: int):
+    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], depth: int, crown: ContextTree | None = None,
+                 totals: list[np.ndarray] | None = None):
         self.depth = depth
-        windows, level = {}, (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        for d in range(depth, -1, -1):
-            own = counts.get(d, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-            level = windows[d] = _summed(np.append(shorter(level[0]), own[0]), np.append(level[1], own[1]))
-        self.nodes = {}
+        windows = _levels(counts, depth, crown.depth if crown else 0)
+        self.nodes, self.passed = dict(crown.nodes) if crown else {}, []
         cost = np.zeros(len(windows[depth][0]))
         for bit in range(8):
-            self._weigh(windows, bit)
+            passed = self._mix(self._weigh(windows, bit, totals and totals[bit])[0], bit, crown)
+            if totals:
+                self.passed.append(passed)
             nodes, odds = self.nodes[depth, bit]
             mine = np.cumsum(np.append(0, np.diff(self._node(windows[depth][0], bit)) > 0))[:len(cost)]
             if len(nodes):
@@ -96,6 +109,20 @@ class ContextTree:
         self.windows, self.costs = windows[depth][0], cost.astype(np.float32)
         self.weights = windows[depth][1].astype(np.float32)
 
+    @classmethod
+    def part_totals(cls, windows: np.ndarray, counts: np.ndarray, depth: int, top: int) -> tuple[
+            tuple[np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
+        """Windows with ``top`` context bytes and their counts, and for each bit (node, log probability) there."""
+        levels = _levels({depth: (windows, counts)}, depth, top)
+        return levels[top], [cls._weigh(levels, bit)[1] for bit in range(8)]
+
+    @classmethod
+    def lookup(cls, windows: np.ndarray, counts: np.ndarray, costs: np.ndarray, depth: int) -> ContextTree:
+        """Only the costs of some windows of a tree; those of others are NaN."""
+        order = np.argsort(windows)
+        return cls.restored({"depth": depth, "nodes": {}, "windows": windows[order],
+                             "costs": costs[order].astype(np.float32), "weights": counts[order].astype(np.float32)})
+
     @classmethod
     def restored(cls, state: dict) -> ContextTree:
         """A tree with the attributes of another; what either computes later is kept in ``state``."""
@@ -114,18 +141,20 @@ class ContextTree:
         one = windows >> np.uint64(7 - bit) & np.uint64(1) == 1
         return np.logaddexp(0, np.where(one, -odds, odds).astype(float)) / -math.log(10)
 
-    def _weigh(self, windows: dict, bit: int) -> None:
-        """Fills ``nodes`` for one bit: (node, log odds of a one) at every context length."""
+    @classmethod
+    def _weigh(cls, windows: dict, bit: int, totals: np.ndarray | None = None) -> tuple[dict, tuple[np.ndarray, np.ndarray]]:
+        """For one bit, (node, chance of a one, share of its own estimate, parents of the nodes below) at every
+        context length, and (node, log probability) at the shortest; ``totals`` are those of the longest."""
         found, below = {}, None
-        for d in range(self.depth, -1, -1):
+        for d in sorted(windows, reverse=True):
             keys, counts = windows[d]
-            node = self._node(keys, bit)
+            node = cls._node(keys, bit)
             starts = _starts(node)
             one = keys >> np.uint64(7 - bit) & np.uint64(1) == 1
             ones = np.add.reduceat(counts * one, starts) if len(starts) else counts
             zeros = (np.add.reduceat(counts, starts) if len(starts) else counts) - ones
             node, own = node[starts], log_estimate(zeros, ones)
-            total, parent = own, None
+            total, parent = own if totals is None else totals, None
             if below is not None:
                 parent = np.searchsorted(node, shorter(below[0]))
                 sums = [np.bincount(parent, part, len(node)) for part in below[1:4]]
@@ -134,8 +163,19 @@ class ContextTree:
                 total = np.where(np.bincount(parent, minlength=len(node)) > 0, total, own)
             found[d] = (node, (ones + 0.5) / (zeros + ones + 1), np.exp(np.minimum(own + LOG_HALF - total, 0)), parent)
             below = (node, zeros, ones, total)
-        mixed, left = np.zeros(1), np.ones(1)
-        for d in range(self.depth + 1):
+        return found, (below[0], below[3])
+
+    def _mix(self, found: dict, bit: int, crown: ContextTree | None) -> tuple[np.ndarray, np.ndarray]:
+        """Fills ``nodes`` for one bit: (node, log odds of a one) at every context length below the crown.
+
+        Returns what the longest contexts pass on: the chance mixed so far and the weight left for longer ones.
+        """
+        mixed, left, first = np.zeros(1), np.ones(1), 0
+        if crown:
+            at = np.searchsorted(crown.nodes[crown.depth, bit][0], found[crown.depth][0])
+            mixed, left = (part[at] for part in crown.passed[bit])
+            first = crown.depth + 1
+        for d in range(first, self.depth + 1):
             node, estimate, stop, _ = found[d]
             if d:
                 up = found[d - 1][3]
@@ -143,6 +183,7 @@ class ContextTree:
             chance = mixed + left * estimate
             self.nodes[d, bit] = node, np.log(chance / (1 - chance)).astype(np.float32)
             mixed, left = mixed + left * stop * estimate, left * (1 - stop)
+        return mixed, left
 
     def unseen(self, windows: np.ndarray) -> np.ndarray:
         """Log10 probabilities of windows that training did not meet."""
@@ -178,7 +219,7 @@ class ContextTree:
         return (windows * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
 
     def cost(self, windows: np.ndarray) -> np.ndarray:
-        """Log10 probability of each window's byte after its context."""
+        """Log10 probability of each window's byte after its context; NaN where a lookup lacks the window."""
         keys, costs, shift = self._slots
         slot = self._slot(windows, shift)
         out = costs[slot].astype(float)
@@ -189,13 +230,25 @@ class ContextTree:
             known = self.windows[at] == rare if len(self.windows) else np.zeros(len(rare), bool)
             found = np.zeros(len(rare))
             found[known] = self.costs[at[known]]
-            found[~known] = self.unseen(rare[~known])
+            found[~known] = self.unseen(rare[~known]) if self.nodes else np.nan
             out[other] = found[back]
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each whole text, its end included."""
-        total = np.zeros(len(texts))
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Log10 probability of each whole text, its end included, but for windows that a lookup lacks.
+
+        Those follow as (text index, window, times), in the order of the texts.
+        """
+        total, lacking = np.zeros(len(texts)), [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for text, windows in byte_windows(texts, self.depth):
-            total += np.bincount(text, self.cost(windows), len(texts))
-        return total
+            cost = self.cost(windows)
+            gone = np.isnan(cost)
+            if gone.any():
+                lacking.append((text[gone], windows[gone]))
+                cost[gone] = 0
+            total += np.bincount(text, cost, len(texts))
+        text, window = (np.concatenate(part) for part in zip(*lacking))
+        order = np.lexsort((window, text))
+        text, window = text[order], window[order]
+        starts = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (window[1:] != window[:-1]))[:len(text)])
+        return total, (text[starts], window[starts], np.diff(starts, append=len(text)))

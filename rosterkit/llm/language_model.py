@@ -7,8 +7,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rosterkit.llm.byte_model import ContextTree, byte_windows
@@ -18,9 +20,9 @@ from rosterkit.sources.workspace import write_once
 
 # The end of a text as a counted token; no word is empty.
 END_TOKEN = b""
-LEARNED = "word binary, context int, window long, n long"
+LEARNED = "word binary, window long, n long"
 SCORED = ("row struct<doc_id: long, held_out: boolean>, n_tokens long, n_known long, base_score double, score double, "
-          "rare array<struct<word: binary, n: long>>")
+          "rare array<struct<word: binary, n: long>>, lacking array<struct<window: long, times: long>>")
 
 
 def plain(text: bytes | None) -> bytes:
@@ -50,9 +52,8 @@ def learned_counts(texts: DataFrame, depth: int, held: int = 200_000) -> DataFra
                 k = min(size - at, 100_000)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[part], pa.binary()) if keys is not None else pa.nulls(k, pa.binary()),
-                    pa.array(np.full(k, depth, np.int32)) if keys is None else pa.nulls(k, pa.int32()),
                     pa.array(window[part].astype(np.int64)) if keys is None else pa.nulls(k, pa.int64()),
-                    pa.array(n[part], pa.int64())], ["word", "context", "window", "n"])
+                    pa.array(n[part], pa.int64())], ["word", "window", "n"])
 
         for batch in batches:
             for block in text_blocks(text.as_py() or b"" for text in batch.column(0)):
@@ -75,27 +76,49 @@ def learned_counts(texts: DataFrame, depth: int, held: int = 200_000) -> DataFra
             yield from sent(None, *_merged(windows)[0])
 
     found = texts.select(F.col("text").cast("string").cast("binary")).mapInArrow(learn, LEARNED)
-    return found.groupBy("word", "context", "window").agg(F.sum("n").alias("n"))
+    return found.groupBy("word", "window").agg(F.sum("n").alias("n"))
 
 
-def windows_within(counts: DataFrame, depth: int, most: int) -> DataFrame:
-    """Window counts in at most ``most`` rows.
+def by_context(windows: DataFrame, depth: int) -> GroupedData:
+    """Windows grouped by their nearest context bytes, so that each group has whole parts of the context tree."""
+    return windows.groupBy(F.shiftrightunsigned("window", 8 * (depth + 1 - crown_depth(depth))).alias("near"))
 
-    If there are more, windows below a growing least count are counted with one byte less of context,
-    and again, until the table fits; every byte of the training texts stays counted.
+
+def crown_depth(depth: int) -> int:
+    return max(0, min(2, depth - 1))
+
+
+def tree_crown(windows: DataFrame, depth: int) -> ContextTree:
+    """The shortest contexts of the tree over all ``windows``, weighed with the parts below them.
+
+    Parts are weighed in tasks.  Only sums for at most two context bytes leave them, however many texts there are.
     """
-    windows, least = counts.where("window is not null").select("context", "window", "n"), 1
-    while windows.limit(most + 1).count() > most:
-        least *= 4
-        for context in range(depth, 0, -1):
-            short = (F.col("context") == context) & (F.col("n") < least)
-            moved = F.shiftright("window", 16) * 256 + F.col("window").bitwiseAND(F.lit(255))
-            windows = windows.select(
-                F.when(short, context - 1).otherwise(F.col("context")).cast("int").alias("context"),
-                F.when(short, moved).otherwise(F.col("window")).alias("window"), "n",
-            ).groupBy("context", "window").agg(F.sum("n").alias("n"))
-        windows = write_once(windows, "language-model")
-    return windows
+    top = crown_depth(depth)
+
+    def weigh(part: pd.DataFrame) -> pd.DataFrame:
+        counted, totals = ContextTree.part_totals(part["window"].to_numpy().astype(np.uint64), part["n"].to_numpy(), depth, top)
+        return pd.concat([pd.DataFrame({"bit": bit, "at": at.astype(np.int64), "value": value.astype(float)})
+                          for bit, (at, value) in enumerate([*totals, counted])])
+
+    rows = by_context(windows, depth).applyInPandas(weigh, "bit int, at long, value double").toArrow().to_pandas()
+    parts = [part for _, part in rows.sort_values(["bit", "at"]).groupby("bit")]
+    counted = parts.pop()
+    return ContextTree({top: (counted["at"].to_numpy().astype(np.uint64), counted["value"].to_numpy().astype(np.int64))}, top,
+                       totals=[part["value"].to_numpy() for part in parts])
+
+
+def window_costs(windows: DataFrame, crown: Broadcast, depth: int) -> DataFrame:
+    """``window``, ``n`` and log10 probability ``cost`` of the windows that are ``asked`` for.
+
+    Those with an ``n`` of 0 were not met in training.  Each task rebuilds the parts of the tree that it needs.
+    """
+    def cost(part: pd.DataFrame) -> pd.DataFrame:
+        met, asked = part[part["n"] > 0], part[part["asked"]]
+        tree = ContextTree({depth: (met["window"].to_numpy().astype(np.uint64), met["n"].to_numpy())}, depth,
+                           ContextTree.restored(crown.value))
+        return asked[["window", "n"]].assign(cost=tree.cost(asked["window"].to_numpy().astype(np.uint64)))
+
+    return by_context(windows, depth).applyInPandas(cost, "window long, n long, cost double")
 
 
 def score_documents(docs: DataFrame, held_out: Column, depth: int = 5, most_windows: int = 2_000_000,
@@ -112,8 +135,9 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 5, most_wind
     even chance.
 
     Words that make up a ``lookup_share``-th of all tokens or more, so at most ``lookup_share`` words, are
-    sent to every task; the others are joined.  The context tree is built from at most ``most_windows``
-    counted windows.
+    sent to every task; the others are joined.  So is the context tree if it has at most ``most_windows`` counted
+    windows.  A larger one is built in parts: tasks get the probabilities of its most frequent windows, at
+    most ``most_windows``, and the others are joined.
     """
     ship_package()
     spark = docs.sparkSession
@@ -125,9 +149,16 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 5, most_wind
     total, floor = size["tokens"], size["tokens"] + size["distinct"] + 1
     common = F.col("n") * lookup_share >= total
     table = words.where(common).toArrow()
-    windows = windows_within(counts, depth, most_windows).toArrow().to_pandas()
-    tree = ContextTree({int(d): (part["window"].to_numpy().astype(np.uint64), part["n"].to_numpy())
-                        for d, part in windows.groupby("context")}, depth)
+    windows = counts.where("window is not null").select("window", "n")
+    whole = windows.limit(most_windows + 1).count() <= most_windows
+    if whole:
+        met = windows.toArrow()
+        tree = ContextTree({depth: (met["window"].to_numpy().astype(np.uint64), met["n"].to_numpy())}, depth)
+    else:
+        crown = spark.sparkContext.broadcast(vars(tree_crown(windows, depth)))
+        frequent = F.col("n") * most_windows >= windows.agg(F.sum("n")).first()[0]
+        met = window_costs(windows.withColumn("asked", frequent), crown, depth).toArrow()
+        tree = ContextTree.lookup(met["window"].to_numpy().astype(np.uint64), met["n"].to_numpy(), met["cost"].to_numpy(), depth)
     costs = np.log10((table["n"].to_numpy() + 1) / floor)
     model = spark.sparkContext.broadcast((dict(zip(table["word"].to_pylist(), costs.tolist())), vars(tree)))
 
@@ -149,11 +180,16 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 5, most_wind
                     base.append(math.fsum(sums))
                     missing = Counter(t for t in tokens if t not in known) if len(sums) < len(tokens) else {}
                     rare.append([{"word": word, "n": n} for word, n in missing.items()])
+                scores, (text, window, times) = tree.score(block)
+                lacking = pa.StructArray.from_arrays([pa.array(window.astype(np.int64)), pa.array(times.astype(np.int64))],
+                                                     ["window", "times"])
+                ends = np.cumsum(np.bincount(text, minlength=len(block)))
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(at, len(block)), pa.array(sizes, pa.int64()), pa.array(found, pa.int64()),
-                    pa.array(base, pa.float64()), pa.array(tree.score(block)),
-                    pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                    ["row", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    pa.array(base, pa.float64()), pa.array(scores),
+                    pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
+                    pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), lacking)],
+                    ["row", "n_tokens", "n_known", "base_score", "score", "rare", "lacking"])
                 at += len(block)
 
     packed = rows.select(F.struct("doc_id", "held_out").alias("row"), F.col("text").cast("binary"))
@@ -163,7 +199,13 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 5, most_wind
         words.where(~common), "word", "left").groupBy("place").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("also_known"),
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(floor)))).alias("also"))
-    return scored.drop("rare").join(rare, "place", "left").select(
+    if not whole:
+        lacking = scored.select("place", F.inline("lacking"))
+        asked = lacking.select("window").distinct().withColumns({"n": F.lit(0).cast("long"), "asked": F.lit(True)})
+        costs = window_costs(windows.withColumn("asked", F.lit(False)).unionByName(asked), crown, depth)
+        late = lacking.join(costs, "window").groupBy("place").agg(F.sum(F.col("times") * F.col("cost")).alias("late"))
+        scored = scored.join(late, "place", "left").withColumn("score", F.col("score") + F.coalesce("late", F.lit(0.0)))
+    return scored.drop("rare", "lacking").join(rare, "place", "left").select(
         "row.doc_id", "row.held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("also_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -98,12 +98,16 @@ def test_context_tree_mixes_as_its_recursion_says():
 
 
 def test_fewer_windows_keep_every_byte_counted(spark, docs):
-    counts = language_model.learned_counts(docs, 3).cache()
-    whole = counts.where("window is not null").agg(F.sum("n")).first()[0]
-    small = language_model.windows_within(counts, 3, 60)
-    assert small.count() <= 60 and small.agg(F.sum("n")).first()[0] == whole
-    scored = language_model.score_documents(docs, F.lit(False), depth=3, most_windows=60).agg(F.sum("score")).first()[0]
-    assert scored < language_model.score_documents(docs, F.lit(False), depth=3).agg(F.sum("score")).first()[0] < 0
+    """A tree in parts gives each text the score of the whole tree, also for texts and contexts it never met."""
+    windows = language_model.learned_counts(docs, 3).where("window is not null").select("window", "n").cache()
+    whole = windows.agg(F.sum("n")).first()[0]
+    crown = language_model.tree_crown(windows, 3)
+    assert windows.count() > 60 and crown.depth == 2 and crown.weights.sum() == whole
+    for held_out in (F.lit(False), F.col("doc_id") % 4 == 1):
+        parts, one = (sorted((r.doc_id or -1, r.held_out, r.n_tokens, r.score) for r in language_model.score_documents(
+            docs, held_out, depth=3, most_windows=most).collect()) for most in (60, 2_000_000))
+        assert [r[:3] for r in parts] == [r[:3] for r in one]
+        assert [r[3] for r in parts] == pytest.approx([r[3] for r in one], rel=1e-6)
 
 
 def test_scores_without_training_rows(docs):
