@@ -12,9 +12,18 @@ import numpy as np
 
 SHINGLE = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SEGMENT = 4_000_000
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+# Arrays of this many bytes of text stay in a processor's cache.
+_SEGMENT = 1 << 15
+_WHITE = bytes(byte in b"\t\n\x0b\x0c\r " for byte in range(256))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The powers 0 to ``n`` of ``base``, modulo 2 to the 64th."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)))
+
+
+_INVERSE = pow(int(_BASE), -1, 1 << 64)
+_UP, _DOWN = _powers(int(_BASE), 2 * _SEGMENT), _powers(_INVERSE, 2 * _SEGMENT)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -24,41 +33,42 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _segments(raw: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Parts of a bounded size that end at white space, so that no word is cut; a longer word is one part."""
-    data, at = np.frombuffer(raw, np.uint8), 0
-    while at < len(data):
-        end = min(at + _SEGMENT, len(data))
-        while end < len(data):
-            white = np.flatnonzero(_WHITE[data[end:end + _SEGMENT]])
-            end = end + int(white[0]) if len(white) else min(end + _SEGMENT, len(data))
-            if len(white):
-                break
-        yield at, data[at:end]
+def _segments(white: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of parts of about ``_SEGMENT`` bytes that end at white space, so that no word is cut; a longer word is one part."""
+    at = 0
+    while at < len(white):
+        end = min(at + _SEGMENT, len(white))
+        while end < len(white) and not white[end - 1]:
+            ahead = np.flatnonzero(white[end:end + _SEGMENT])
+            end = end + int(ahead[0]) + 1 if len(ahead) else min(end + _SEGMENT, len(white))
+        yield at, end
         at = end
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text, and the number of words of each text."""
+    """The hash of every word of every text, and the number of words of each text.
+
+    A word's hash is a polynomial in its bytes.  It is the difference of two running sums over the text, moved to the word's start.
+    """
     raw = [(text or "").lower().encode("utf-8", "surrogatepass") for text in texts]
     sizes = np.fromiter(map(len, raw), np.int64, len(raw))
     text_starts = np.cumsum(sizes + 1) - sizes - 1
+    joined = b"\n".join(raw)
+    data, white = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_WHITE), bool)
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for offset, data in _segments(b"\n".join(raw)):
-        white = _WHITE[data]
-        edge = np.diff(white, prepend=True)
-        starts = np.flatnonzero(edge & ~white)
-        if not len(starts):
-            continue
-        ends = np.append(np.flatnonzero(edge & white), len(data))[-len(starts):] if not white[-1] \
-            else np.flatnonzero(edge & white)[-len(starts):]
-        lengths = ends - starts
-        powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-        letters = np.flatnonzero(~white)
-        inside = letters - np.repeat(starts, lengths)
-        values = (data[letters].astype(np.uint64) + np.uint64(1)) * powers[inside]
-        hashes.append(mix(np.add.reduceat(values, np.cumsum(lengths) - lengths)))
-        places.append(starts + offset)
+    for at, end in _segments(white):
+        outside = np.ones(end - at + 2, bool)
+        outside[1:-1] = white[at:end]
+        edges = np.flatnonzero(outside[1:] != outside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        up, down = (_UP, _DOWN) if end - at < len(_UP) else (_powers(int(_BASE), end - at), _powers(_INVERSE, end - at))
+        values = data[at:end].astype(np.uint64)
+        values += np.uint64(1)
+        values *= up[1:end - at + 1]
+        sums = np.zeros(end - at + 1, np.uint64)
+        np.cumsum(values, out=sums[1:])
+        hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
+        places.append(starts + at)
     hashed, where = np.concatenate(hashes), np.concatenate(places)
     first = np.searchsorted(where, np.append(text_starts, np.iinfo(np.int64).max))
     return hashed, np.diff(first)
