@@ -97,7 +97,7 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return text[first], value[first], np.diff(np.append(first, len(value)))
 
 
-def text_batches(texts: list[str | None], limit: int = 2_000_000) -> Iterator[slice]:
+def text_batches(texts: list[str | None], limit: int = 250_000) -> Iterator[slice]:
     """Slices of ``texts`` with about ``limit`` characters each; a longer text has its own."""
     start = total = 0
     for at, text in enumerate(texts):
