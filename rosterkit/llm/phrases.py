@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -99,17 +100,19 @@ class WordTrie:
 
     def take(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Removes the subtrees of these first words; returns (k x 4 ids, counts)."""
-        firsts, rests, counts = [], [], []
+        firsts, aboves, containers = [], [], []
         for word in words:
             for above, container in _leaves(self.children.pop(word), 2 * ID_BITS):
-                size = len(container)
-                firsts.append(np.full(size, word))
-                rests.append(np.fromiter(container.keys(), np.int64, size) | above)
-                counts.append(np.fromiter(container.values(), np.int64, size))
-        if not firsts:
-            return np.zeros((0, LONGEST), np.int64), np.zeros(0, np.int64)
-        rest = np.concatenate(rests)
-        return np.column_stack([np.concatenate(firsts), rest >> 2 * ID_BITS, rest >> ID_BITS & ID_MASK, rest & ID_MASK]), np.concatenate(counts)
+                firsts.append(word)
+                aboves.append(above)
+                containers.append(container)
+        # Most containers are small, so all are read as one.
+        sizes = np.fromiter(map(len, containers), np.int64, len(containers))
+        total = int(sizes.sum())
+        rest = np.fromiter(chain.from_iterable(containers), np.int64, total) | np.repeat(np.array(aboves, np.int64), sizes)
+        counts = np.fromiter(chain.from_iterable(map(Counter.values, containers)), np.int64, total)
+        first = np.repeat(np.array(firsts, np.int64), sizes)
+        return np.column_stack([first, rest >> 2 * ID_BITS, rest >> ID_BITS & ID_MASK, rest & ID_MASK]), counts
 
     def hash_of(self, ids: np.ndarray) -> np.ndarray:
         """Hashes of words that don't depend on their ids."""
@@ -154,7 +157,7 @@ def _runs(trie: WordTrie, lang: str, ids: np.ndarray, counts: np.ndarray, cuts:
         width = np.uint16 if len(used) <= 65_536 else np.uint32
         own = own[:-1].reshape(-1, LONGEST).astype(width)
         own_counts = counts[start:end]
-        rows.append((lang, int(cut[start]), end - start, b" ".join(trie.ids.words[k] for k in used[1:]),
+        rows.append((lang, int(cut[start]), end - start, b" ".join(map(trie.ids.words.__getitem__, used[1:].tolist())),
                      own.T.tobytes(), own_counts.astype(np.uint16 if own_counts.max() < 65_536 else np.int64).tobytes()))
         if len(rows) == 64 or end == len(cut):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -181,6 +184,7 @@ def count_runs(docs: DataFrame, cuts: int, capacity: int) -> DataFrame:
     """Sorted runs of counted word sequences from every partition; ``capacity`` bounds a task's trie."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, WordTrie] = {}
+        held: dict[str, int] = {}
 
         def spill(lang: str, everything: bool) -> Iterator[pa.RecordBatch]:
             trie = tries[lang]
@@ -198,6 +202,9 @@ def count_runs(docs: DataFrame, cuts: int, capacity: int) -> DataFrame:
                 alone[:, 0] = used
                 ids, counts = np.vstack([alone, ids]), np.concatenate([trie.singles[used], counts])
                 del tries[lang]
+                held.pop(lang, None)
+            else:
+                held[lang] = total + 2 * len(trie.children)
             if len(ids):
                 yield from _runs(trie, lang, ids, counts, cuts)
 
@@ -206,13 +213,14 @@ def count_runs(docs: DataFrame, cuts: int, capacity: int) -> DataFrame:
             for lang in sorted(set(langs)):
                 for block in text_blocks(text for text, own in zip(texts, langs) if own == lang and text):
                     tries.setdefault(lang, WordTrie()).add(block)
+                    held[lang] = sum(tries[lang].sizes().values()) + 2 * len(tries[lang].children)
                     if len(tries[lang].ids.words) > ID_MASK // 2:
                         yield from spill(lang, True)
-                    held = {k: sum(trie.sizes().values()) + 2 * len(trie.children) for k, trie in tries.items()}
-                    while sum(held.values()) > capacity:
-                        largest = max(held, key=held.get)
+                    full = dict(held)
+                    while sum(full.values()) > capacity:
+                        largest = max(full, key=full.get)
                         yield from spill(largest, 4 * len(tries[largest].children) > capacity)
-                        held[largest] = 0
+                        full[largest] = 0
         for lang in list(tries):
             yield from spill(lang, True)
 
