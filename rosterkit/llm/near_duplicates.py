@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
@@ -19,7 +21,7 @@ SIZE = BANDS * ROWS
 _STEP = np.uint64(0xD1342543DE82EF95)
 # Shingles are counted in this many cells.  The counts only set an order, so shared cells cost time, not links.
 CELLS = 1 << 18
-# Bits of the array that tells wanted texts from others before they are sent.
+# Bits of the arrays that tell wanted texts and shingles from others before they are sent.
 MARKS = 1 << 23
 
 
@@ -150,29 +152,61 @@ def candidates(nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFram
     return pairs
 
 
-def is_wanted(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test that every ``text_key`` of ``keys`` passes, and few others as long as there are fewer keys than ``MARKS``.
-
-    It is a bit array of fixed size.  Texts that pass without being wanted cost time only.
-    """
+def marked(marks: DataFrame) -> Broadcast:
+    """A bit array of fixed size for all tasks, with the bits set that the only column of ``marks`` names."""
     def mark(batches):
         bits = np.zeros(MARKS, bool)
         for batch in batches:
-            bits[batch["mark"]] = True
+            bits[batch.iloc[:, 0]] = True
         yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
 
+    parts = marks.mapInPandas(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+    return marks.sparkSession.sparkContext.broadcast(parts.treeAggregate(np.zeros(MARKS // 8, np.uint8), np.bitwise_or, np.bitwise_or))
+
+
+def is_set(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return bits[marks >> 3] >> (7 - (marks & 7)) & 1 == 1
+
+
+def is_wanted(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that every ``text_key`` of ``keys`` passes, and few others as long as there are fewer keys than ``MARKS``.
+
+    Texts that pass without being wanted cost time only.
+    """
     place = lambda key: F.pmod(F.xxhash64(key), F.lit(MARKS))
-    parts = keys.select(place(F.col("text_key")).alias("mark")).mapInPandas(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
-    marked = keys.sparkSession.sparkContext.broadcast(parts.treeReduce(np.bitwise_or))
+    bits = marked(keys.select(place(F.col("text_key"))))
 
     @F.pandas_udf(BooleanType())
     def test(mark: pd.Series) -> pd.Series:
-        mark = mark.to_numpy()
-        return pd.Series(marked.value[mark >> 3] >> (7 - (mark & 7)) & 1 == 1)
+        return pd.Series(is_set(bits.value, mark.to_numpy()))
 
     return lambda key: test(place(key))
 
 
+def shared_shingles(rooted: DataFrame, shingles: DataFrame) -> DataFrame:
+    """A row for every rare shingle of a text that is in ``shingles``: ``text_key``, ``root``, ``size``, ``shingle`` and ``left``.
+
+    ``left`` counts the text's shingles from this one on.  Most others are dropped where they are read, before they are sent.
+    """
+    bits = marked(shingles.select(F.pmod("shingle", F.lit(MARKS))))
+
+    def work(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                rare = batch.column("rare")
+                counts, shingle = rare.value_lengths().to_numpy(), rare.flatten().to_numpy()
+                row = np.repeat(np.arange(len(counts)), counts)
+                hit = np.flatnonzero(is_set(bits.value, shingle & (MARKS - 1)))
+                place, row = hit - (np.cumsum(counts) - counts)[row[hit]], row[hit]
+                size = batch.column("size").to_numpy()[row]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_key").take(pa.array(row)), batch.column("root").take(pa.array(row)), pa.array(size),
+                     pa.array(shingle[hit]), pa.array(size - place)], ["text_key", "root", "size", "shingle", "left"])
+
+    return rooted.mapInArrow(work, "text_key binary, root long, size long, shingle long, left long").join(shingles, "shingle", "left_semi")
+
+
 def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text_key`` and its shingle set (packed hashes of 32 bits) for the texts named in ``wanted``."""
     # Copies are combined where they are read, so a text that many rows share is sent once from each task.
@@ -215,9 +249,10 @@ def similar(docs: DataFrame, pairs: DataFrame, threshold: float, scratch: Scratc
         return scratch.keep(pairs.select(F.col("text_key").alias("a"), F.col("leader").alias("b")))
     sets = scratch.keep(shingles_of(docs, wanted))
     links = scratch.keep(
-        pairs.join(sets, "text_key").withColumnRenamed("shingles", "own")
-        .join(sets.select(F.col("text_key").alias("leader"), "shingles"), "leader")
-        .where(jaccard("own", "shingles") >= threshold).select(F.col("text_key").alias("a"), F.col("leader").alias("b")))
+        # Both joins read the sets as they are, so they are sent once for both.
+        pairs.alias("pair").join(sets.alias("own"), F.col("pair.text_key") == F.col("own.text_key"))
+        .join(sets.alias("other"), F.col("pair.leader") == F.col("other.text_key"))
+        .where(jaccard("own.shingles", "other.shingles") >= threshold).select(F.col("pair.text_key").alias("a"), F.col("pair.leader").alias("b")))
     scratch.drop(wanted, sets, pairs)
     return links
 
@@ -231,16 +266,18 @@ def unjoined_candidates(nodes: DataFrame, roots: DataFrame, threshold: float, sc
     are only paired with others, so a group of copies isn't paired with itself.
     """
     share = threshold / (1 + threshold)
-    rooted = scratch.keep(nodes.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+    roots = roots.withColumnRenamed("node", "text_key")
+    linked = is_wanted(roots)(F.col("text_key"))
+    # Texts without a link are their own root and needn't be sent to find one.
+    rooted = scratch.keep(nodes.where(linked).join(roots, "text_key", "left").unionByName(
+        nodes.where(~linked), allowMissingColumns=True).select(
         "text_key", F.xxhash64(F.coalesce("root", "text_key")).alias("root"), "size", "rare"))
     scratch.drop(nodes)
     # Most shingles occur under one root only, so the first pass over them carries no more than that.
     mixed = scratch.keep(rooted.select("root", F.explode("rare").alias("shingle")).groupBy("shingle").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle"))
-    found = scratch.keep(rooted.select("text_key", F.posexplode("rare").alias("place", "shingle")).join(mixed, "shingle", "left_semi"))
-    scratch.drop(mixed)
-    sized = scratch.keep(found.join(rooted.drop("rare"), "text_key").withColumn("left", F.col("size") - F.col("place")).drop("place"))
-    scratch.drop(found, rooted)
+    sized = scratch.keep(shared_shingles(rooted, mixed))
+    scratch.drop(mixed, rooted)
     main = sized.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
     hits = scratch.keep(sized.join(main, "shingle").withColumn("other", F.col("root") != F.col("main")).drop("main"))
     scratch.drop(sized)
