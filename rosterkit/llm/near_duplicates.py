@@ -115,19 +115,29 @@ def rare_shingles(texts: list[str | None], counts: np.ndarray, threshold: float)
     return sizes, [shingle[a:b] for a, b in zip(starts, ends)]
 
 
+def arrow_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """One list of 64-bit integers per row."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
+
+
 def sketch_documents(docs: DataFrame, threshold: float) -> DataFrame:
     """``doc_id``, ``text_key`` (the MD5 digest of the text), ``bands``, ``size`` and ``rare`` (see :func:`rare_shingles`) of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     def work(batches):
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in text_batches(texts):
-                sizes, rare = rare_shingles(texts[part], shared.value, threshold)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].astype("Int64").array, "text_key": batch["text_key"].iloc[part].array,
-                                    "bands": list(band_keys(sketch(texts[part]))), "size": sizes, "rare": rare})
-
-    return keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInPandas(
+        for whole in batches:
+            # Only a few texts at a time become Python strings.
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                texts = batch.column("text").to_pylist()
+                for part in text_batches(texts):
+                    sizes, rare = rare_shingles(texts[part], shared.value, threshold)
+                    ids, keys = (batch.column(c).slice(part.start, len(sizes)) for c in ("doc_id", "text_key"))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, keys, arrow_lists(list(band_keys(sketch(texts[part])))), pa.array(sizes), arrow_lists(rare)],
+                        ["doc_id", "text_key", "bands", "size", "rare"])
+
+    return keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(
         work, "doc_id long, text_key binary, bands array<long>, size long, rare array<long>")
 
 
@@ -183,12 +193,25 @@ def is_wanted(keys: DataFrame) -> Callable[[Column], Column]:
     return lambda key: test(place(key))
 
 
+def pairing_shingles(rooted: DataFrame, share: float) -> DataFrame:
+    """``shingle``: the rare shingles from which on two texts with different roots can share ``share`` of their summed sizes.
+
+    Most shingles occur under one root only.  Most others occur in just two texts that quote the same passage, which
+    their sizes and what is left of them tell.  Shingles of more texts are all kept if their roots differ.
+    """
+    return rooted.select("root", "size", F.posexplode("rare").alias("at", "shingle")).groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("sizes"),
+        F.min(F.col("size") - F.col("at")).alias("left")).where(
+        (F.col("low") != F.col("high")) & ((F.col("n") > 2) | (F.col("left") >= share * F.col("sizes") - 1e-6))).select("shingle")
+
+
 def shared_shingles(rooted: DataFrame, shingles: DataFrame) -> DataFrame:
     """A row for every rare shingle of a text that is in ``shingles``: ``text_key``, ``root``, ``size``, ``shingle`` and ``left``.
 
     ``left`` counts the text's shingles from this one on.  Most others are dropped where they are read, before they are sent.
     """
-    bits = marked(shingles.select(F.pmod("shingle", F.lit(MARKS))))
+    # The lower half of a hash chose its cell, so rare shingles are alike there.
+    bits = marked(shingles.select(F.pmod(F.shiftright("shingle", 32), F.lit(MARKS))))
 
     def work(batches):
         for whole in batches:
@@ -197,7 +220,7 @@ def shared_shingles(rooted: DataFrame, shingles: DataFrame) -> DataFrame:
                 rare = batch.column("rare")
                 counts, shingle = rare.value_lengths().to_numpy(), rare.flatten().to_numpy()
                 row = np.repeat(np.arange(len(counts)), counts)
-                hit = np.flatnonzero(is_set(bits.value, shingle & (MARKS - 1)))
+                hit = np.flatnonzero(is_set(bits.value, shingle >> 32 & (MARKS - 1)))
                 place, row = hit - (np.cumsum(counts) - counts)[row[hit]], row[hit]
                 size = batch.column("size").to_numpy()[row]
                 yield pa.RecordBatch.from_arrays(
@@ -273,9 +296,7 @@ def unjoined_candidates(nodes: DataFrame, roots: DataFrame, threshold: float, sc
         nodes.where(~linked), allowMissingColumns=True).select(
         "text_key", F.xxhash64(F.coalesce("root", "text_key")).alias("root"), "size", "rare"))
     scratch.drop(nodes)
-    # Most shingles occur under one root only, so the first pass over them carries no more than that.
-    mixed = scratch.keep(rooted.select("root", F.explode("rare").alias("shingle")).groupBy("shingle").agg(
-        F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle"))
+    mixed = scratch.keep(pairing_shingles(rooted, share))
     sized = scratch.keep(shared_shingles(rooted, mixed))
     scratch.drop(mixed, rooted)
     main = sized.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
