@@ -37,7 +37,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their places in sequences of 4096 tokens."""
-    return pack_pieces(token_pieces(docs, word_tokenizer(), keep_ids=False).drop("ids"))
+    # Python workers keep the words they remember, so many would take memory from later stages and runs.
+    return pack_pieces(token_pieces(docs, word_tokenizer(), keep_ids=False, remembered=50_000).drop("ids"))
 
 
 STAGES = [
